@@ -22,7 +22,7 @@ with built-in expressions only:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Non-finite number literals accepted as JSON numbers.
@@ -68,6 +68,21 @@ def json_value(text: Column | str) -> Column:
     return F.when(proven, F.try_variant_get(first, "$[0]", "variant"))
 
 
+def with_json_value(df: DataFrame, text: Column | str, out: str = "_value") -> DataFrame:
+    """`df` plus column `out`, the `json_value` of `text`, built in narrow projections.
+
+    The rewritten text and its wrapped parse are columns of their own, referenced several
+    times downstream, so Catalyst keeps them as separate projections: the parse runs once per
+    row and every generated method stays small enough to compile.
+    """
+    staged = df.withColumn("_json_text", _finite(_col(text)))
+    staged = staged.withColumn("_json_wrapped", _wrapped(F.col("_json_text"), 0))
+    t = F.col("_json_text")
+    proven = _sentinel_ok(F.col("_json_wrapped"), 0) & (~t.contains("]") | _sentinel_ok(_wrapped(t, 1), 1))
+    value = F.when(proven, F.try_variant_get(F.col("_json_wrapped"), "$[0]", "variant"))
+    return staged.withColumn(out, value).drop("_json_text", "_json_wrapped")
+
+
 def json_type(value: Column | str) -> Column:
     """JSON type name of a VARIANT: object, array, string, number, boolean or null.
 
@@ -107,3 +122,15 @@ def utf8_text(binary: Column | str) -> Column:
     """UTF-8 text of a BINARY value, NULL when the bytes are not valid UTF-8."""
     b = F.col(binary) if isinstance(binary, str) else binary
     return F.try_validate_utf8(b.cast("string"))
+
+
+def filter_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows where `condition` holds, evaluated after the projection that computes it.
+
+    Catalyst pushes filters below projections by substituting their expressions; for the
+    JSON checks that would re-run the parse many times per row in an uncompiled filter. The
+    flag is therefore emitted by a generator (one row in, one row out), and a filter on a
+    generator's output stays above it.
+    """
+    flagged = df.select("*", F.inline_outer(F.array(F.struct(condition.alias("_keep")))))
+    return flagged.where(F.col("_keep")).drop("_keep")
