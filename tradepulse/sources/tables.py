@@ -6,7 +6,10 @@ callers need, so the Parquet scan prunes the rest and pushes filters down.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The declared web event: every field optional, all leaves strings, user one level deep.
@@ -71,9 +74,36 @@ def event_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = EVENT_SCHEMA) -> DataFrame:
-    """JSON Lines files read with the declared event schema, or with inference when
-    `schema` is None. Malformed lines become rows of nulls (PERMISSIVE mode)."""
-    reader = spark.read.option("mode", "PERMISSIVE")
+    """JSON Lines files read with the declared event schema, or with an inferred nested
+    schema when `schema` is None. Malformed lines become rows of nulls."""
     if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+        return spark.read.option("mode", "PERMISSIVE").schema(schema).json(path)
+    return infer_json_lines(spark, spark.read.text(path), "value")
+
+
+def _struct_type_text(variant_schema: str) -> str:
+    # A merged VARIANT schema writes objects as OBJECT<...>, members only ever null as VOID and
+    # members seen with conflicting types as VARIANT; conflicts widen to text, as in Spark's
+    # own JSON inference.
+    text = variant_schema.replace("OBJECT<", "STRUCT<")
+    return re.sub(r"\b(VOID|VARIANT)\b", "STRING", text)
+
+
+def infer_json_lines(spark: SparkSession, lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """Typed rows of JSON text with a nested schema inferred from all object lines.
+
+    Lines are parsed strictly (see `functions.jsonvalues`), the schemas of all objects are
+    merged by one aggregate on the executors, and the merged schema (one short string) is
+    applied to every line. A line that is not a JSON object gives a row of nulls.
+    """
+    from tradepulse.functions.jsonvalues import enable_last_duplicate_key_wins, json_type, with_json_value
+
+    enable_last_duplicate_key_wins(spark)
+    parsed = with_json_value(lines, F.col(text_col), out="_doc")
+    objects = parsed.where(json_type(F.col("_doc")) == "object")
+    merged = objects.agg(F.schema_of_variant_agg("_doc").alias("s")).first()["s"]
+    if merged is None:
+        return lines.select(text_col).limit(0)
+    struct_text = _struct_type_text(merged)
+    typed = F.when(json_type(F.col("_doc")) == "object", F.try_variant_get(F.col("_doc"), "$", struct_text))
+    return parsed.select(typed.alias("_row")).select("_row.*")
