@@ -156,3 +156,21 @@ def test_csv_single_file(spark, data_dir):
     daily_batch.publish_activity(spark, cleansed, path, relocate=True)
     parts = [f for f in os.listdir(path.replace("file:", "")) if f.startswith("part-")]
     assert len(parts) == 1
+
+
+def test_daily_batch_rerun_replaces(spark, data_dir):
+    from tradepulse.plans import daily_batch
+    src = f"{data_dir}/sf0.001"
+    root = run_folder(spark, "test_batch")
+    tables.trade_snapshot(spark, src).write.partitionBy("ds").parquet(f"{root}/s_trade_demand_df")
+    events = tables.web_events(spark, src)
+    first = dict(daily_batch.run_daily_batch(spark, events, root, "20240401", "20240331", relocate=True).collect())
+    second = dict(daily_batch.run_daily_batch(spark, events, root, "20240401", "20240331", relocate=True).collect())
+    assert first == second
+    assert first["user_details"] == events.count()
+    assert spark.table("user_details").count() == first["user_details"]
+    other = spark.table("s_trade_demand_df").where("ds = '20240325'").count()
+    assert other == tables.trade_snapshot(spark, src).where("ds = '20240325'").count()
+    import pytest
+    with pytest.raises(ValueError):
+        daily_batch.run_daily_batch(spark, events, root, None)

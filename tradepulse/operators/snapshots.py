@@ -154,7 +154,6 @@ def snapshot_table_after_run_job(spark: SparkSession, tables_dir: str) -> DataFr
     table = "s_trade_demand_df"
     published.register_table(spark, table, root, SNAPSHOT_TABLE_SCHEMA, fmt="parquet", partition_by=["ds"],
                              relocate=True)
-    spark.sql(f"MSCK REPAIR TABLE {table}")
     new_rows = monthly_top_trade(cleanse(tables.web_events(spark, tables_dir)))
     for _ in range(2):
         publish_snapshot_partition(spark, new_rows, table, root, "20240401", "20240331")

@@ -101,12 +101,11 @@ def run_daily_batch(
 
 def daily_batch_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily batch for run date 20240401 over every landed web event, on top of the
-    existing snapshot table, run twice to show a rerun replaces rather than appends."""
+    existing snapshot table."""
     root = run_folder(spark, "daily_batch")
     snapshot_root = f"{root}/s_trade_demand_df"
     tables.trade_snapshot(spark, tables_dir).write.mode("overwrite").partitionBy("ds").parquet(snapshot_root)
     events = tables.web_events(spark, tables_dir)
-    run_daily_batch(spark, events, root, "20240401", "20240331", relocate=True)
     return run_daily_batch(spark, events, root, "20240401", "20240331", relocate=True)
 
 

@@ -63,7 +63,8 @@ def register_table(
     partition_by: list[str] | None = None,
     relocate: bool = False,
 ) -> None:
-    """Make `name` a table over the folder, creating it when absent.
+    """Make `name` a table over the folder, creating it when absent (a new partitioned
+    table registers the partition folders already present).
 
     An existing table with another location is an error, unless `relocate` is set: then
     its definition (never its files) is dropped and created again at `path`.
@@ -76,6 +77,7 @@ def register_table(
         current = None
     if current is None and partition_by:
         _create_partitioned(spark, name, path, schema, fmt, partition_by)
+        spark.catalog.recoverPartitions(name)
     elif current is None:
         options = CSV_OPTIONS if fmt == "csv" else {}
         spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **options)
