@@ -69,18 +69,21 @@ def json_value(text: Column | str) -> Column:
 
 
 def with_json_value(df: DataFrame, text: Column | str, out: str = "_value") -> DataFrame:
-    """`df` plus column `out`, the `json_value` of `text`, built in narrow projections.
+    """`df` plus column `out`, the `json_value` of `text`, parsed once per row.
 
-    The rewritten text and its wrapped parse are columns of their own, referenced several
-    times downstream, so Catalyst keeps them as separate projections: the parse runs once per
-    row and every generated method stays small enough to compile.
+    The rewritten text and its wrapped parse are staged as their own columns, so every
+    generated method stays small enough to compile. The value is then emitted by a one-row
+    generator: Catalyst cannot push a filter on anything derived from the value below a
+    generator that produces it, so later filters never re-run the parse in an uncompiled
+    filter below the projection.
     """
+    keep = df.columns
     staged = df.withColumn("_json_text", _finite(_col(text)))
     staged = staged.withColumn("_json_wrapped", _wrapped(F.col("_json_text"), 0))
     t = F.col("_json_text")
     proven = _sentinel_ok(F.col("_json_wrapped"), 0) & (~t.contains("]") | _sentinel_ok(_wrapped(t, 1), 1))
     value = F.when(proven, F.try_variant_get(F.col("_json_wrapped"), "$[0]", "variant"))
-    return staged.withColumn(out, value).drop("_json_text", "_json_wrapped")
+    return staged.select(*keep, F.inline_outer(F.array(F.struct(value.alias(out)))))
 
 
 def json_type(value: Column | str) -> Column:
@@ -101,21 +104,20 @@ def json_type(value: Column | str) -> Column:
     )
 
 
-def member(value: Column | str, path: str) -> Column:
-    """The VARIANT at a JSON path such as '$.user.id'; SQL NULL when absent."""
-    return F.try_variant_get(_col(value), path, "variant")
+def is_json_object(value: Column | str) -> Column:
+    """True when the VARIANT is a JSON object; NULL for SQL NULL."""
+    return F.schema_of_variant(_col(value)).startswith("OBJECT")
 
 
-def string_member(value: Column | str, path: str) -> Column:
-    """The member's text when it is a JSON string, else NULL (absent, null, number, ...)."""
-    m = member(value, path)
-    return F.when(json_type(m) == "string", F.variant_get(m, "$", "string"))
+def json_text(value: Column | str, path: str = "$") -> Column:
+    """The text at `path` when it is a JSON string, else NULL (absent, null, number, ...)."""
+    m = F.try_variant_get(_col(value), path, "variant")
+    return F.when(F.schema_of_variant(m) == "STRING", F.variant_get(m, "$", "string"))
 
 
-def object_string_member(value: Column | str, parent: str, name: str) -> Column:
-    """`string_member` of member `name` inside `parent`, only when `parent` is an object."""
-    p = member(value, parent)
-    return F.when(json_type(p) == "object", string_member(p, f"$.{name}"))
+def member(value: Column | str, path: str) -> Column:
+    """The VARIANT at a JSON path such as '$.user.id'; SQL NULL when absent."""
+    return F.try_variant_get(_col(value), path, "variant")
 
 
 def utf8_text(binary: Column | str) -> Column:

@@ -72,3 +72,22 @@ def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from `start` to `end` (TIMESTAMPs), rounded down; negative when end is earlier."""
     micros = F.unix_micros(end) - F.unix_micros(start)
     return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+
+
+def with_event_seconds(df, ts_col: str = "timestamp", out: str = "event_seconds"):
+    """`df` plus the event time in epoch seconds as column `out`, computed once.
+
+    Buckets of the same row can then be cut from the text with `bucket_from_seconds`,
+    without parsing the time again.
+    """
+    return df.withColumn(out, epoch_seconds(F.col(ts_col)))
+
+
+def bucket_from_seconds(seconds: Column | str, ts: Column | str, pattern: str) -> Column:
+    """'hour' (yyyyMMddHH) or 'month' (yyyyMM) bucket of a row whose epoch seconds are
+    already known; null when the seconds are null."""
+    t = _col(ts)
+    parts = [F.substring(t, 7, 4), F.substring(t, 4, 2)]
+    if pattern == "hour":
+        parts += [F.substring(t, 1, 2), F.substring(t, 12, 2)]
+    return F.when(_col(seconds).isNotNull(), F.concat(*parts))

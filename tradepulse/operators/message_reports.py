@@ -37,10 +37,9 @@ def stream_offset_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_messages(events: DataFrame) -> DataFrame:
     """Per event hour: decoded messages, late ones (sent more than 10 minutes after the
     event time) and the largest delay in whole seconds, rounded down."""
-    t = times.epoch_seconds(F.col("timestamp"))
-    delay_micros = F.unix_micros("sent_at") - t * 1_000_000
-    timed = events.select(
-        times.hour_bucket(F.col("timestamp")).alias("hour_bucket"), delay_micros.alias("delay_micros")
+    timed = times.with_event_seconds(events.select("timestamp", "sent_at")).select(
+        times.bucket_from_seconds("event_seconds", "timestamp", "hour").alias("hour_bucket"),
+        (F.unix_micros("sent_at") - F.col("event_seconds") * 1_000_000).alias("delay_micros"),
     ).where(F.col("hour_bucket").isNotNull())
     return timed.groupBy("hour_bucket").agg(
         F.count("*").alias("messages"),

@@ -47,6 +47,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """`df` spread over at least the cluster's default parallelism before CPU-heavy per-row
+    parsing. Large inputs already arrive in many splits and pass through untouched (no
+    shuffle); a table stored as a few row groups would otherwise be parsed by a few tasks."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def web_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed web events: event_id, user{session_id,id,ip}, action, url, timestamp,
     landed_at, source_file."""
@@ -54,8 +64,8 @@ def web_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw JSON Lines text: source_file, line_no, line."""
-    return read_table(spark, tables_dir, EVENT_LINES)
+    """Raw JSON Lines text: source_file, line_no, line (spread for parsing)."""
+    return spread_for_parsing(read_table(spark, tables_dir, EVENT_LINES))
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
