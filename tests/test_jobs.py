@@ -174,3 +174,14 @@ def test_daily_batch_rerun_replaces(spark, data_dir):
     import pytest
     with pytest.raises(ValueError):
         daily_batch.run_daily_batch(spark, events, root, None)
+
+
+def test_stream_dedup_equals_batch(spark, data_dir):
+    src = f"{data_dir}/sf0.01"
+    decoded = messages.decoded_events(spark, messages.message_log(spark, src)).where("event_id IS NOT NULL")
+    want = decoded.groupBy("event_id").agg(
+        F.count("*").alias("deliveries"), F.min(F.struct("sent_at", "partition", "offset")).alias("f")
+    ).select("event_id", "deliveries", "f.partition", "f.offset", "f.sent_at")
+    got = consumers.stream_dedup_events(spark, messages.message_log_stream(spark, src), run_folder(spark, "t_dedup"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert got.agg(F.sum("deliveries")).first()[0] == decoded.count()
