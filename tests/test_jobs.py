@@ -185,3 +185,25 @@ def test_stream_dedup_equals_batch(spark, data_dir):
     got = consumers.stream_dedup_events(spark, messages.message_log_stream(spark, src), run_folder(spark, "t_dedup"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert got.agg(F.sum("deliveries")).first()[0] == decoded.count()
+
+
+def test_forecast_matches_least_squares(spark, data_dir):
+    import numpy as np
+    from tradepulse.operators import forecast
+    cleansed = cleansing.cleanse(tables.web_events(spark, f"{data_dir}/sf0.01"))
+    hist = trades.trade_month_frequency(trades.search_events(cleansed)).dropna().toPandas()
+    idx = lambda m: int(m[:4]) * 12 + int(m[4:]) - 1
+    hist["x"] = hist["month_bucket"].map(idx)
+    last = hist["x"].max()
+    got = {r["trade"]: r for r in forecast.forecast_next_month(
+        trades.trade_month_frequency(trades.search_events(cleansed))).collect()}
+    for trade, g in hist.groupby("trade"):
+        xs = np.arange(g["x"].min(), last + 1)
+        ys = np.array([g.set_index("x")["search_frequency"].get(x, 0) for x in xs], dtype=float)
+        if len(xs) > 1:
+            slope, intercept = np.polyfit(xs, ys, 1)
+        else:
+            slope, intercept = 0.0, ys[0]
+        want = max(round(intercept + slope * (last + 1)), 0)
+        assert abs(got[trade]["forecast_frequency"] - want) <= 1, trade
+        assert got[trade]["months_observed"] == len(xs)

@@ -33,13 +33,13 @@ def forecast_next_month(history: DataFrame) -> DataFrame:
     h = history.where(F.col("trade").isNotNull() & F.col("month_bucket").isNotNull()).withColumn(
         "x", _month_index(F.col("month_bucket"))
     ).withColumn("y", F.col("search_frequency").cast("double"))
-    last_month = h.agg(F.max("x").alias("last_x"))
+    last_month = h.agg(F.max("x")).scalar()
     per_trade = h.groupBy("trade").agg(
         F.min("x").alias("first_x"),
         F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.max(F.struct("x", "y")).alias("latest"),
-    ).crossJoin(F.broadcast(last_month))
+    ).withColumn("last_x", last_month)
     a, b = F.col("first_x").cast("double"), F.col("last_x").cast("double")
     n = b - a + 1
     sx = (a + b) * n / 2

@@ -61,8 +61,7 @@ def latest_snapshot(snapshot: DataFrame) -> DataFrame:
     The greatest ds is an uncorrelated scalar subquery evaluated once; on a partitioned
     table the outer scan then reads only that partition.
     """
-    newest = snapshot.agg(F.max("ds").alias("newest_ds"))
-    return snapshot.join(newest, snapshot["ds"] == newest["newest_ds"], "left_semi")
+    return snapshot.where(F.col("ds") == snapshot.agg(F.max("ds")).scalar())
 
 
 def snapshot_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
