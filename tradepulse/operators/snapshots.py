@@ -40,11 +40,17 @@ def run_dates(ds: str, previous_ds: str | None = None) -> tuple[str, str]:
 
 def merge_snapshot(new_rows: DataFrame, previous_rows: DataFrame, ds: str) -> DataFrame:
     """The run date's partition: new rows, then previous rows whose month (null equal to
-    null) has no new row, each tagged with ds."""
-    new = new_rows.select(*TOP_TRADE_COLUMNS)
-    prev = previous_rows.select(*TOP_TRADE_COLUMNS)
-    carried = prev.join(new, prev["month_bucket"].eqNullSafe(new["month_bucket"]), "left_anti")
-    return new.unionByName(carried).withColumn("ds", F.lit(ds))
+    null) has no new row, each tagged with ds.
+
+    New rows are tagged 1 and carried rows 0, the two are unioned (duplicates kept), and per
+    month the row with the highest tag wins: a new row replaces the old one whatever its
+    count. Both inputs hold one row per month, so the ranking shuffles only a few rows.
+    """
+    new = new_rows.select(*TOP_TRADE_COLUMNS, F.lit(1).alias("is_new"))
+    prev = previous_rows.select(*TOP_TRADE_COLUMNS, F.lit(0).alias("is_new"))
+    rank = F.row_number().over(Window.partitionBy("month_bucket").orderBy(F.col("is_new").desc()))
+    merged = new.unionByName(prev).withColumn("rank_num", rank).where(F.col("rank_num") == 1)
+    return merged.select(*TOP_TRADE_COLUMNS).withColumn("ds", F.lit(ds))
 
 
 def snapshot_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -63,10 +63,11 @@ def monthly_top_trade(cleansed: DataFrame) -> DataFrame:
     """One row per month with a search event: the most-searched trade and its count.
 
     Ties go to the smallest trade by code point, a null trade last. The filter on the row
-    number is planned as a per-month group limit before and after the shuffle.
+    number is planned as a per-month group limit before and after the shuffle. Rows come
+    ordered by month, null month first; the sort only sees one row per month.
     """
     ranked = trade_month_counts(cleansed)
-    return ranked.where(F.col("search_rank") == 1).select(*TOP_TRADE_COLUMNS)
+    return ranked.where(F.col("search_rank") == 1).select(*TOP_TRADE_COLUMNS).orderBy("month_bucket")
 
 
 def monthly_top_trade_job(spark: SparkSession, tables_dir: str) -> DataFrame:

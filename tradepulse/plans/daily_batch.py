@@ -52,14 +52,15 @@ def publish_detail(spark: SparkSession, cleansed: DataFrame, path: str, relocate
 
 def publish_activity(spark: SparkSession, cleansed: DataFrame, path: str, relocate: bool = False) -> DataFrame:
     """Write hourly activity as one CSV file, register table activity_details, return it."""
-    published.write_csv(hourly_activity(cleansed), path, single_file=True)
+    published.write_csv(hourly_activity(cleansed), path, single_file=True,
+                        sort_by=["time_bucket", "url_level1", "url_level2", "activity"])
     published.register_table(spark, "activity_details", path, ACTIVITY_SCHEMA, relocate=relocate)
     return spark.table("activity_details")
 
 
 def publish_trade_demand(spark: SparkSession, cleansed: DataFrame, path: str, relocate: bool = False) -> DataFrame:
     """Write the monthly top trade as one CSV file, register table trade_demand, return it."""
-    published.write_csv(monthly_top_trade(cleansed), path, single_file=True)
+    published.write_csv(monthly_top_trade(cleansed), path, single_file=True, sort_by=["month_bucket"])
     published.register_table(spark, "trade_demand", path, TRADE_DEMAND_SCHEMA, relocate=relocate)
     return spark.table("trade_demand")
 

@@ -26,13 +26,16 @@ class TableLocationError(RuntimeError):
     """A table already exists under the name but points at another folder."""
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, sort_by: list[str] | None = None) -> None:
     """Replace the folder's contents with the rows as headerless CSV.
 
-    `single_file` gathers the rows into one task and one file; use it only for aggregates,
-    whose size is bounded by their groups, never for event-level tables.
+    `single_file` gathers the rows into one task and one file, sorted by `sort_by` within
+    it; use it only for aggregates, whose size is bounded by their groups, never for
+    event-level tables.
     """
     out = df.repartition(1) if single_file else df
+    if single_file and sort_by:
+        out = out.sortWithinPartitions(*sort_by)
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
