@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -165,7 +165,7 @@ def snapshot_table_after_run_job(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.table(table).select("ds", *TOP_TRADE_COLUMNS)
 
 
-def replay_snapshots(cleansed: DataFrame, first_ds: str, last_ds: str) -> DataFrame:
+def replay_snapshots(cleansed: DataFrame, first_ds: str | Column, last_ds: str | Column) -> DataFrame:
     """Every partition of a day-by-day snapshot replay over landing files, in one pass.
 
     The daily merge carries a month's row forward until a later batch holds that month, so
@@ -177,8 +177,8 @@ def replay_snapshots(cleansed: DataFrame, first_ds: str, last_ds: str) -> DataFr
     without one job per day.
     """
     batch_day = F.to_date(F.regexp_extract(F.col("source_file"), r"^events_(\d{8})\.jsonl$", 1), "yyyyMMdd")
-    lo = F.to_date(F.lit(first_ds), "yyyyMMdd")
-    hi = F.to_date(F.lit(last_ds), "yyyyMMdd")
+    lo = F.to_date(F.lit(first_ds) if isinstance(first_ds, str) else first_ds, "yyyyMMdd")
+    hi = F.to_date(F.lit(last_ds) if isinstance(last_ds, str) else last_ds, "yyyyMMdd")
     searches = search_events(
         cleansed.withColumn("batch_day", batch_day).where(F.col("batch_day").between(lo, hi)), keep=("batch_day",)
     )
