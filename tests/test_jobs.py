@@ -207,3 +207,19 @@ def test_forecast_matches_least_squares(spark, data_dir):
         want = max(round(intercept + slope * (last + 1)), 0)
         assert abs(got[trade]["forecast_frequency"] - want) <= 1, trade
         assert got[trade]["months_observed"] == len(xs)
+
+
+def test_day_by_day_backfill_resumes_and_equals_one_pass(spark, data_dir):
+    from tradepulse.plans import backfill
+    src = f"{data_dir}/sf0.001"
+    events = tables.web_events(spark, src)
+    root = f"{run_folder(spark, 'test_backfill')}/snap"
+    assert backfill.backfill_snapshots(spark, events, root, "20231001", "20231004") == [
+        "20231001", "20231002", "20231003", "20231004"]
+    assert backfill.backfill_snapshots(spark, events, root, "20231001", "20231008") == [
+        "20231005", "20231006", "20231007", "20231008"]
+    stored = spark.read.schema(snapshots.SNAPSHOT_TABLE_SCHEMA).parquet(root)
+    fast = snapshots.replay_snapshots(cleansing.cleanse(events), "20231001", "20231008")
+    cols = ["ds", "month_bucket", "trade", "search_frequency"]
+    assert sorted(map(tuple, stored.select(*cols).collect()), key=str) == sorted(
+        map(tuple, fast.select(*cols).collect()), key=str)
