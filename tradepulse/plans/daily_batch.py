@@ -3,7 +3,8 @@
 user_details (event detail, headerless CSV), activity_details (hourly activity, one CSV
 file), trade_demand (monthly top trade, one CSV file) and the run date's partition of the
 snapshot table s_trade_demand_df. The cleansed events are persisted with only the columns
-the reports read, so the input is scanned once for all four outputs; the two aggregates are
+the reports read (spread over the cluster's parallelism first when the input arrives in
+fewer splits), so the input is scanned once for all four outputs; the two aggregates are
 gathered into one file each only after aggregation, when their size is bounded by their
 groups. A rerun with the same arguments overwrites the same outputs and partition.
 """
@@ -82,7 +83,8 @@ def run_daily_batch(
     root = output_root.rstrip("/")
     needed = ["event_id", "user", "action", "url", "timestamp", "cleansed_url", "url_level1", "url_level2",
               "url_level3"]
-    cleansed = cleanse(declared_events(events)).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    spread = tables.spread_for_parsing(declared_events(events))
+    cleansed = cleanse(spread).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         detail_rows = cleansed.count()
         publish_detail(spark, cleansed, f"{root}/user_details", relocate)
