@@ -106,3 +106,46 @@ def snapshot_consistency_check_job(spark: SparkSession, tables_dir: str) -> Data
     return snapshot_consistency(
         tables.trade_snapshot(spark, tables_dir), cleanse(tables.web_events(spark, tables_dir))
     )
+
+
+def crawler_accounts(events: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Accounts holding at least `min_share` of all events, with their events, active hours
+    (distinct readable event hours), events per active hour and share: the automated
+    accounts to keep out of demand reports. Per-account counting is a partial aggregate, so
+    the heaviest account never lands on one task as raw rows."""
+    timed = times.with_event_seconds(events.select(F.col("user.id").alias("user_id"), "timestamp"))
+    per_user = (
+        timed.where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_distinct(F.floor(F.col("event_seconds") / 3600)).alias("active_hours"),
+        )
+    )
+    total = events.agg(F.count("*")).scalar()
+    return (
+        per_user.withColumn("share_of_events", F.col("events") / total)
+        .where(F.col("share_of_events") >= min_share)
+        .withColumn("events_per_active_hour", F.col("events") / F.col("active_hours"))
+        .select("user_id", "events", "active_hours", "events_per_active_hour", "share_of_events")
+    )
+
+
+def crawler_accounts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts with at least 1% of all landed web events."""
+    return crawler_accounts(tables.web_events(spark, tables_dir))
+
+
+def trade_location_share(events: DataFrame) -> DataFrame:
+    """Per (month, trade): each location's searches from '/find/<trade>/<location>' pages and
+    its share of that trade's location searches in the month."""
+    from tradepulse.operators.trades import trade_location_demand
+
+    demand = trade_location_demand(events)
+    total = F.sum("searches").over(Window.partitionBy("month_bucket", "trade"))
+    return demand.withColumn("share", F.col("searches") / total)
+
+
+def trade_location_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location shares of each trade's monthly location searches."""
+    return trade_location_share(tables.web_events(spark, tables_dir))
