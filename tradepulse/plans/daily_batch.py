@@ -22,6 +22,7 @@ from tradepulse.operators.activity import event_detail, hourly_activity
 from tradepulse.operators.cleansing import cleanse
 from tradepulse.operators.snapshots import publish_snapshot_partition, run_dates
 from tradepulse.operators.trades import monthly_top_trade
+from tradepulse.session import apply_cluster_settings
 from tradepulse.sources import published, tables
 from tradepulse.sources.tables import EVENT_SCHEMA
 from tradepulse.workspace import run_folder
@@ -139,6 +140,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--json", action="store_true", help="read JSON Lines with the declared schema")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("tradepulse-daily-batch").getOrCreate()
+    apply_cluster_settings(spark)
     events = (tables.read_json_lines(spark, args.events) if args.json else spark.read.parquet(args.events))
     run_daily_batch(spark, events, args.output_root, args.ds, args.previous_ds).show()
 
