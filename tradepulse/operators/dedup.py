@@ -83,6 +83,10 @@ def event_upsert_run(spark: SparkSession, flat: DataFrame, day: dt.date, folder:
     batch = landing_day_batch(flat, day)
     merged_path = f"{folder}/table_v1"
     upsert_events(spark.read.parquet(base_path), batch).write.mode("overwrite").parquet(merged_path)
+    summary = batch.agg(
+        F.count("*").alias("batch_rows"), F.count_if(F.col("event_id").isNull()).alias("rows_without_id")
+    ).withColumn("run_day", F.lit(day))
+    summary.write.mode("overwrite").parquet(f"{folder}/run_summary")
     return spark.read.parquet(merged_path)
 
 

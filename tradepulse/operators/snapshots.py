@@ -53,14 +53,31 @@ def merge_snapshot(new_rows: DataFrame, previous_rows: DataFrame, ds: str) -> Da
     return merged.select(*TOP_TRADE_COLUMNS).withColumn("ds", F.lit(ds))
 
 
-def snapshot_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Partition 20240401: this batch's winners over partition 20240331 of the snapshot table."""
+def snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partition 20240401 as computed: this batch's winners over partition 20240331."""
     ds, prev = run_dates("20240401", "20240331")
     new_rows = monthly_top_trade(cleanse(tables.web_events(spark, tables_dir)))
     previous = tables.trade_snapshot(spark, tables_dir).where(F.col("ds") == prev)
     return merge_snapshot(new_rows, previous, ds)
 
 
+def _table_copy(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str]:
+    root = f"{run_folder(spark, job)}/s_trade_demand_df"
+    tables.trade_snapshot(spark, tables_dir).write.mode("overwrite").partitionBy("ds").parquet(root)
+    table = "s_trade_demand_df"
+    published.register_table(spark, table, root, SNAPSHOT_TABLE_SCHEMA, fmt="parquet", partition_by=["ds"],
+                             relocate=True)
+    return root, table
+
+
+def snapshot_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partition 20240401 written into a partitioned copy of the snapshot table (only that
+    partition is overwritten) and read back."""
+    root, table = _table_copy(spark, tables_dir, "snapshot_merge")
+    new_rows = monthly_top_trade(cleanse(tables.web_events(spark, tables_dir)))
+    return publish_snapshot_partition(spark, new_rows, table, root, "20240401", "20240331")
+
+
 def latest_snapshot(snapshot: DataFrame) -> DataFrame:
     """Rows of the greatest ds present (string order); no rows for an empty table.
 
@@ -153,12 +170,7 @@ def publish_snapshot_partition(
 
 def snapshot_table_after_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot table after writing partition 20240401 twice over a copy of the table."""
-    root = f"{run_folder(spark, 'snapshot_table')}/s_trade_demand_df"
-    existing = tables.trade_snapshot(spark, tables_dir)
-    existing.write.mode("overwrite").partitionBy("ds").parquet(root)
-    table = "s_trade_demand_df"
-    published.register_table(spark, table, root, SNAPSHOT_TABLE_SCHEMA, fmt="parquet", partition_by=["ds"],
-                             relocate=True)
+    root, table = _table_copy(spark, tables_dir, "snapshot_table")
     new_rows = monthly_top_trade(cleanse(tables.web_events(spark, tables_dir)))
     for _ in range(2):
         publish_snapshot_partition(spark, new_rows, table, root, "20240401", "20240331")

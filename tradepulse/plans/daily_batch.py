@@ -130,6 +130,34 @@ def csv_single_file_activity_job(spark: SparkSession, tables_dir: str) -> DataFr
     return publish_activity(spark, cleansed, path, relocate=True)
 
 
+def _published(spark: SparkSession, tables_dir: str, name: str):
+    folder = run_folder(spark, f"publish_{name}")
+    return cleanse(tables.web_events(spark, tables_dir)), f"{folder}/{name}"
+
+
+def published_event_detail_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event detail of every landed web event, published as table user_details."""
+    cleansed, path = _published(spark, tables_dir, "user_details")
+    publish_detail(spark, cleansed, path, relocate=True)
+    return event_detail(cleansed)
+
+
+def published_hourly_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly activity of every landed web event, published as table activity_details in
+    one file."""
+    cleansed, path = _published(spark, tables_dir, "activity_details")
+    publish_activity(spark, cleansed, path, relocate=True)
+    return hourly_activity(cleansed)
+
+
+def published_monthly_top_trade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly top trade of every landed web event, published as table trade_demand in one
+    file."""
+    cleansed, path = _published(spark, tables_dir, "trade_demand")
+    publish_trade_demand(spark, cleansed, path, relocate=True)
+    return monthly_top_trade(cleansed)
+
+
 def main(argv: list[str] | None = None) -> None:
     """spark-submit entry: <events folder or JSON Lines path> <output root> --ds yyyyMMdd."""
     parser = argparse.ArgumentParser(description="Publish the daily clickstream tables.")
