@@ -223,3 +223,28 @@ def test_day_by_day_backfill_resumes_and_equals_one_pass(spark, data_dir):
     cols = ["ds", "month_bucket", "trade", "search_frequency"]
     assert sorted(map(tuple, stored.select(*cols).collect()), key=str) == sorted(
         map(tuple, fast.select(*cols).collect()), key=str)
+
+
+def test_stream_restart_picks_up_new_messages(spark, data_dir):
+    src = f"{data_dir}/sf0.01"
+    log = messages.message_log(spark, src)
+    base = run_folder(spark, "test_stream_growth")
+    source = f"{base}/landed"
+    first_half = log.where(F.col("offset") % 2 == 0)
+    second_half = log.where(F.col("offset") % 2 == 1)
+    first_half.coalesce(1).write.parquet(f"{source}/part1")
+    consumers.consume_events(spark, stream_of(spark, source), f"{base}/events", f"{base}/ckpt")
+    hourly_folder = f"{base}/hourly"
+    consumers.stream_hourly_activity(spark, stream_of(spark, source), hourly_folder)
+    second_half.coalesce(1).write.parquet(f"{source}/part2")
+    events = consumers.consume_events(spark, stream_of(spark, source), f"{base}/events", f"{base}/ckpt")
+    hourly = consumers.stream_hourly_activity(spark, stream_of(spark, source), hourly_folder)
+    want = messages.decoded_events(spark, log)
+    assert events.count() == want.count() == events.select("partition", "offset").distinct().count()
+    batch = activity.hourly_activity(cleansing.cleanse(want.withColumn("user", F.struct(F.col("user_id").alias("id")))))
+    assert sorted(map(tuple, hourly.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def stream_of(spark, folder):
+    """A file stream over every Parquet file below `folder`, with the message columns."""
+    return spark.readStream.schema(messages.MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
