@@ -212,9 +212,10 @@ def replay_snapshots(cleansed: DataFrame, first_ds: str | Column, last_ds: str |
 
 
 def snapshot_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot history rebuilt for run dates 20231001 to 20240430, one partition per date."""
+    """Snapshot history rebuilt for run dates 20231001 to 20240430, one partition per date
+    (one file per date: the history holds a few rows per day, so each date is one task)."""
     history = replay_snapshots(cleanse(tables.web_events(spark, tables_dir)), "20231001", "20240430")
     root = f"{run_folder(spark, 'snapshot_backfill')}/s_trade_demand_df"
-    history.write.mode("overwrite").partitionBy("ds").parquet(root)
+    history.repartition("ds").write.mode("overwrite").partitionBy("ds").parquet(root)
     return spark.read.schema(SNAPSHOT_TABLE_SCHEMA).parquet(root).select("ds", *TOP_TRADE_COLUMNS)
 
