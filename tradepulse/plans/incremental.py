@@ -1,10 +1,12 @@
 """Incremental upkeep of the hourly activity table, one landing day at a time.
 
-A landing day can hold events of old hours (late arrivals), so a day rewrites exactly the
-hourly groups whose hour occurs in that day's rows, recounted over everything landed so far;
-every other hour is kept as stored. Rerunning a day recomputes the same hours from the same
-rows and changes nothing. At scale the history should be stored partitioned by event hour,
-so the recount reads only the touched hours.
+Landed rows are kept in a history folder partitioned by landing date, each partition
+sorted by event date. A landing day's rows overwrite exactly their own partition, so storing
+a day twice changes nothing; the number of partitions follows the calendar, not the data
+volume. A day can hold events of old hours (late arrivals), so it rewrites exactly the
+hourly groups whose hour occurs in its rows, recounted over every row landed so far for
+those hours; every other hour is kept as stored. The recount's event-date filter is pushed
+into the Parquet scan, where the sort lets row-group statistics skip everything else.
 """
 
 from __future__ import annotations
@@ -13,14 +15,50 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradepulse.functions import times
 from tradepulse.operators.activity import ACTIVITY_COLUMNS, hourly_activity
 from tradepulse.operators.cleansing import cleanse
 from tradepulse.operators.quality import utc_date
 from tradepulse.sources import tables
+from tradepulse.sources.tables import EVENT_SCHEMA
 from tradepulse.workspace import run_folder
 
+HISTORY_PARTITIONS = ["landing_date"]
+LANDED_SCHEMA = T.StructType(
+    EVENT_SCHEMA.fields
+    + [T.StructField("landed_at", T.TimestampType()), T.StructField("source_file", T.StringType())]
+)
+HISTORY_SCHEMA = T.StructType(
+    LANDED_SCHEMA.fields + [T.StructField("event_date", T.StringType()), T.StructField("landing_date", T.StringType())]
+)
+
+
+def store_landed_rows(rows: DataFrame, history_root: str) -> None:
+    """Write landed rows into the history, overwriting exactly the landing-date partitions
+    they fall in, one sorted file run per landing day; rows without a readable time keep a
+    null event date."""
+    staged = rows.select(*LANDED_SCHEMA.fieldNames()).withColumns(
+        {
+            "event_date": F.date_format(times.event_date(F.col("timestamp")), "yyyy-MM-dd"),
+            "landing_date": F.date_format(utc_date(F.col("landed_at")), "yyyy-MM-dd"),
+        }
+    )
+    (
+        staged.repartition("landing_date")
+        .sortWithinPartitions("landing_date", "event_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*HISTORY_PARTITIONS)
+        .parquet(history_root)
+    )
+
+
+def read_history(spark: SparkSession, history_root: str) -> DataFrame:
+    """The stored history with its partition columns as text."""
+    return spark.read.schema(HISTORY_SCHEMA).parquet(history_root)
+
 
 def touched_hours(day_rows: DataFrame) -> DataFrame:
     """Distinct hour buckets (null included) of one landing day's rows."""
@@ -38,27 +76,45 @@ def refresh_hours(table: DataFrame, landed_so_far: DataFrame, day_rows: DataFram
     return kept.select(*ACTIVITY_COLUMNS).unionByName(recounted.select(*ACTIVITY_COLUMNS))
 
 
-def _midnight(day: dt.date) -> dt.datetime:
-    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-
+def apply_landing_day(spark: SparkSession, history_root: str, table_path: str, day: dt.date, out_path: str) -> DataFrame:
+    """Apply stored landing day `day` to the hourly table at `table_path`, writing the new
+    version to `out_path` (never over the version being read).
 
-def apply_landing_day(spark: SparkSession, events: DataFrame, table_path: str, day: dt.date, out_path: str) -> DataFrame:
-    """Apply landing day `day` to the stored table at `table_path`, writing the new version
-    to `out_path` (never over the version being read)."""
-    landed_so_far = events.where(F.col("landed_at") < F.lit(_midnight(day + dt.timedelta(days=1))))
-    day_rows = events.where(utc_date(F.col("landed_at")) == F.lit(day))
+    The event dates of one landing day are few (its rows land at most some days late), so
+    they are read on the driver and become a filter pushed into the history scan.
+    """
+    history = read_history(spark, history_root)
+    landing = day.isoformat()
+    day_rows = history.where(F.col("landing_date") == landing)
+    dates = [r["event_date"] for r in day_rows.select("event_date").distinct().collect()]
+    known = [d for d in dates if d is not None]
+    in_dates = F.col("event_date").isin(*known) if known else F.lit(False)
+    if None in dates:
+        in_dates = in_dates | F.col("event_date").isNull()
+    landed_so_far = history.where((F.col("landing_date") <= landing) & in_dates)
     refreshed = refresh_hours(spark.read.parquet(table_path), landed_so_far, day_rows)
     refreshed.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 
 
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
 def hourly_activity_incremental_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly activity kept current up to landing day 2024-03-15: the table of everything
-    landed before that day, then the day applied incrementally, twice."""
+    """Hourly activity kept current up to landing day 2024-03-15: the history and table of
+    everything landed before that day, then the day stored and applied, twice (the rerun
+    changes nothing)."""
     day = dt.date(2024, 3, 15)
     folder = run_folder(spark, "hourly_incremental")
+    history_root = f"{folder}/history"
     events = tables.web_events(spark, tables_dir)
-    before = events.where(F.col("landed_at") < F.lit(_midnight(day)))
-    hourly_activity(cleanse(before)).write.mode("overwrite").parquet(f"{folder}/v0")
-    apply_landing_day(spark, events, f"{folder}/v0", day, f"{folder}/v1")
-    return apply_landing_day(spark, events, f"{folder}/v1", day, f"{folder}/v2")
+    store_landed_rows(events.where(F.col("landed_at") < F.lit(_midnight(day))), history_root)
+    hourly_activity(cleanse(read_history(spark, history_root))).write.mode("overwrite").parquet(f"{folder}/v0")
+    day_rows = events.where(utc_date(F.col("landed_at")) == F.lit(day))
+    previous = f"{folder}/v0"
+    for version in (1, 2):
+        store_landed_rows(day_rows, history_root)
+        out = apply_landing_day(spark, history_root, previous, day, f"{folder}/v{version}")
+        previous = f"{folder}/v{version}"
+    return out
