@@ -230,8 +230,9 @@ def test_stream_restart_picks_up_new_messages(spark, data_dir):
     log = messages.message_log(spark, src)
     base = run_folder(spark, "test_stream_growth")
     source = f"{base}/landed"
-    first_half = log.where(F.col("offset") % 2 == 0)
-    second_half = log.where(F.col("offset") % 2 == 1)
+    cutoff = F.lit("2024-01-15 00:00:00").cast("timestamp")
+    first_half = log.where(F.col("timestamp") < cutoff)
+    second_half = log.where(F.col("timestamp") >= cutoff)
     first_half.coalesce(1).write.parquet(f"{source}/part1")
     consumers.consume_events(spark, stream_of(spark, source), f"{base}/events", f"{base}/ckpt")
     hourly_folder = f"{base}/hourly"
