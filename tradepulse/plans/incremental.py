@@ -76,7 +76,9 @@ def refresh_hours(table: DataFrame, landed_so_far: DataFrame, day_rows: DataFram
     return kept.select(*ACTIVITY_COLUMNS).unionByName(recounted.select(*ACTIVITY_COLUMNS))
 
 
-def apply_landing_day(spark: SparkSession, history_root: str, table_path: str, day: dt.date, out_path: str) -> DataFrame:
+def apply_landing_day(
+    spark: SparkSession, history_root: str, table_path: str, day: dt.date, out_path: str
+) -> DataFrame:
     """Apply stored landing day `day` to the hourly table at `table_path`, writing the new
     version to `out_path` (never over the version being read).
 

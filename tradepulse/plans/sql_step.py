@@ -29,7 +29,9 @@ GROUP BY 1, 2
 """
 
 
-def run_sql_step(spark: SparkSession, cleansed: DataFrame, sql: str, ds: str, previous_ds: str | None = None) -> DataFrame:
+def run_sql_step(
+    spark: SparkSession, cleansed: DataFrame, sql: str, ds: str, previous_ds: str | None = None
+) -> DataFrame:
     """Register the cleansed events as view event_master and run `sql` with :ds and
     :previous_ds bound."""
     ds, previous_ds = run_dates(ds, previous_ds)
