@@ -249,3 +249,15 @@ def test_stream_restart_picks_up_new_messages(spark, data_dir):
 def stream_of(spark, folder):
     """A file stream over every Parquet file below `folder`, with the message columns."""
     return spark.readStream.schema(messages.MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(folder)
+
+
+def test_outbox_holds_unkeyed_utf8_messages(spark, data_dir):
+    events = tables.web_events(spark, f"{data_dir}/sf0.001")
+    path = f"{run_folder(spark, 'test_outbox')}/web-events"
+    messages.write_outbox(messages.encode_events(events), path)
+    out = spark.read.parquet(path)
+    assert out.count() == events.count()
+    assert out.where("key IS NOT NULL OR topic <> 'web-events'").count() == 0
+    decoded = messages.decode_messages(spark, out.withColumns(
+        {"partition": F.lit(0), "offset": F.monotonically_increasing_id(), "timestamp": F.current_timestamp()}))
+    assert decoded.where("NOT decoded").count() == 0
