@@ -6,4 +6,5 @@ WITH r AS (SELECT event_id, "user".session_id AS session_id, "user".id AS user_i
                       "user".ip NULLS FIRST) AS rn,
                   count(*) OVER (PARTITION BY event_id) AS copies
            FROM web_events WHERE event_id IS NOT NULL)
-SELECT event_id, session_id, user_id, ip, action, url, "timestamp", landed_at, source_file, copies FROM r WHERE rn = 1
+SELECT event_id, session_id, user_id, ip, action, url, "timestamp", timezone('UTC', landed_at) AS landed_at, source_file, copies
+FROM r WHERE rn = 1
