@@ -261,3 +261,26 @@ def test_outbox_holds_unkeyed_utf8_messages(spark, data_dir):
     decoded = messages.decode_messages(spark, out.withColumns(
         {"partition": F.lit(0), "offset": F.monotonically_increasing_id(), "timestamp": F.current_timestamp()}))
     assert decoded.where("NOT decoded").count() == 0
+
+
+def test_keyed_table_merge_on_read_laws(spark, data_dir):
+    from tradepulse.operators import dedup
+    from tradepulse.plans import keyed_table
+    flat = dedup.flatten_events(tables.web_events(spark, f"{data_dir}/sf0.01"))
+    root = f"{run_folder(spark, 'test_keyed')}/t"
+    keyed_table.compact(spark, root, dt.date(2024, 3, 10), rows=flat)
+    for day in (dt.date(2024, 3, 11), dt.date(2024, 3, 12), dt.date(2024, 3, 12)):
+        keyed_table.merge_landing_day(flat, root, day)
+    before = sorted(map(tuple, keyed_table.read_table(spark, root).collect()), key=str)
+    cutoff = F.lit(dt.datetime(2024, 3, 13, tzinfo=dt.timezone.utc))
+    want = sorted(map(tuple, dedup.latest_per_id(flat.where(F.col("landed_at") < cutoff)).collect()), key=str)
+    assert before == want
+    keyed_table.compact(spark, root, dt.date(2024, 3, 12))
+    assert sorted(map(tuple, keyed_table.read_table(spark, root).collect()), key=str) == want
+    summary = spark.read.parquet(f"{root}/runs").where("landing_date = '2024-03-12'").first()
+    assert summary["rows_without_id"] == landing_nulls(flat, dt.date(2024, 3, 12))
+
+
+def landing_nulls(flat, day):
+    from tradepulse.operators.dedup import landing_day_batch
+    return landing_day_batch(flat, day).where("event_id IS NULL").count()

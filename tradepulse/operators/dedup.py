@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tradepulse.operators.quality import utc_date
 from tradepulse.sources import tables
-from tradepulse.workspace import run_folder
 
 KEYED_COLUMNS = ["event_id", "session_id", "user_id", "ip", "action", "url", "timestamp", "landed_at", "source_file"]
 
@@ -75,8 +74,10 @@ def landing_day_batch(flat: DataFrame, day: dt.date) -> DataFrame:
 
 
 def event_upsert_run(spark: SparkSession, flat: DataFrame, day: dt.date, folder: str) -> DataFrame:
-    """Build the keyed table of rows landed before `day`, merge that day's batch into it,
-    store the result and return it read back. Rows without an id are counted and left out."""
+    """Copy-on-write variant: build the keyed table of rows landed before `day`, merge that
+    day's batch into it and store the whole merged table as a new version; returns it read
+    back. Rows without an id are counted and left out. Every merge rewrites the table, so
+    large tables should use the merge-on-read table of `plans.keyed_table` instead."""
     before = flat.where(F.col("landed_at") < F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)))
     base_path = f"{folder}/table_v0"
     latest_per_id(before).write.mode("overwrite").parquet(base_path)
@@ -88,9 +89,3 @@ def event_upsert_run(spark: SparkSession, flat: DataFrame, day: dt.date, folder:
     ).withColumn("run_day", F.lit(day))
     summary.write.mode("overwrite").parquet(f"{folder}/run_summary")
     return spark.read.parquet(merged_path)
-
-
-def event_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keyed event table after merging landing day 2024-03-15."""
-    flat = flatten_events(tables.web_events(spark, tables_dir))
-    return event_upsert_run(spark, flat, dt.date(2024, 3, 15), run_folder(spark, "event_upsert"))
