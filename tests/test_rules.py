@@ -175,3 +175,18 @@ def test_monthly_ranking_rules(spark):
     )
     got = {tuple(r) for r in trades.monthly_top_trade(cleansing.cleanse(_events(spark, rows))).collect()}
     assert got == {("202403", "tilers", 3), ("202404", "roofers", 2), ("202405", "tilers", 0), (None, "painters", 1)}
+
+
+def test_csv_round_trip_keeps_awkward_values(spark, tmp_path):
+    from tradepulse.sources import published
+
+    values = [None, "", "a,b", 'q"r', "  padded  ", "line\nbreak", "café ✓", "NULL", "x"]
+    schema = "v string, n bigint"
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], schema)
+    path = str(tmp_path / "out")
+    published.write_csv(df, path)
+    published.write_csv(df, path)
+    back = published.read_csv(spark, path, df.schema)
+    got = sorted(((r["n"], r["v"]) for r in back.collect()))
+    want = sorted((i, None if v == "NULL" else v) for i, v in enumerate(values))
+    assert got == want
