@@ -1,0 +1 @@
+"""Reports over web events, lines, messages and snapshots, as DataFrame functions."""

@@ -1,0 +1 @@
+"""Multi-step jobs: the daily batch, incremental upkeep, backfills, keyed tables, SQL steps."""

@@ -1,0 +1 @@
+"""Input tables, published CSV and partitioned tables, and broker messages."""

@@ -1,0 +1 @@
+"""Structured Streaming consumers of the web-events message stream."""
