@@ -284,3 +284,22 @@ def test_keyed_table_merge_on_read_laws(spark, data_dir):
 def landing_nulls(flat, day):
     from tradepulse.operators.dedup import landing_day_batch
     return landing_day_batch(flat, day).where("event_id IS NULL").count()
+
+
+def test_stream_dedup_exact_when_stream_grows_in_send_order(spark, data_dir):
+    log = messages.message_log(spark, f"{data_dir}/sf0.01")
+    base = run_folder(spark, "test_dedup_growth")
+    cuts = [None, "2023-11-15", "2024-01-01", "2024-02-15", None]
+    for i in range(4):
+        part = log
+        if cuts[i]:
+            part = part.where(F.col("timestamp") >= F.lit(cuts[i]).cast("timestamp"))
+        if cuts[i + 1]:
+            part = part.where(F.col("timestamp") < F.lit(cuts[i + 1]).cast("timestamp"))
+        part.coalesce(1).write.parquet(f"{base}/landed/p{i}")
+        got = consumers.stream_dedup_events(spark, stream_of(spark, f"{base}/landed"), f"{base}/dedup")
+    decoded = messages.decoded_events(spark, log).where("event_id IS NOT NULL")
+    want = decoded.groupBy("event_id").agg(
+        F.count("*").alias("deliveries"), F.min(F.struct("sent_at", "partition", "offset")).alias("f")
+    ).select("event_id", "deliveries", "f.partition", "f.offset", "f.sent_at")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
