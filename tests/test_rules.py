@@ -101,6 +101,7 @@ def test_repeated_key_keeps_last_value(spark):
     assert t.first()[0] == "number"
 
 
+# A contract document made up for the test, with annotations that must be ignored.
 CONTRACT = json.dumps({
     "$id": "x", "type": "object", "title": "t",
     "properties": {
@@ -112,6 +113,7 @@ CONTRACT = json.dumps({
 
 
 def test_violations(spark):
+    # Event lines made up for the test: valid, wrong-typed, non-object and malformed.
     lines = [
         ('{"event_id":"1","user":{"id":"7"}}', []),
         ("{}", []),
