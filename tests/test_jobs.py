@@ -303,3 +303,26 @@ def test_stream_dedup_exact_when_stream_grows_in_send_order(spark, data_dir):
         F.count("*").alias("deliveries"), F.min(F.struct("sent_at", "partition", "offset")).alias("f")
     ).select("event_id", "deliveries", "f.partition", "f.offset", "f.sent_at")
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_batch_entry_point_from_parquet_and_json(spark, data_dir, tmp_path):
+    from tradepulse.plans import daily_batch
+    from tradepulse.session import CLUSTER_SETTINGS
+
+    saved = {k: spark.conf.get(k, None) for k in CLUSTER_SETTINGS}
+    events_path = f"{data_dir}/sf0.001/web_events.parquet"
+    json_path = str(tmp_path / "landed")
+    tables.web_events(spark, f"{data_dir}/sf0.001").write.json(json_path)
+    try:
+        for name, args in (("parquet", [events_path]), ("json", [json_path, "--json"])):
+            root = str(tmp_path / name)
+            daily_batch.main([*args, root, "--ds", "20240401", "--relocate"])
+            assert spark.table("user_details").count() == spark.read.parquet(events_path).count()
+            assert spark.table("trade_demand").count() == spark.table("s_trade_demand_df").where(
+                "ds = '20240401'").count()
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -166,11 +166,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--ds", required=True, help="run date yyyyMMdd")
     parser.add_argument("--previous-ds", default=None, help="previous run date; defaults to the day before")
     parser.add_argument("--json", action="store_true", help="read JSON Lines with the declared schema")
+    parser.add_argument("--relocate", action="store_true",
+                        help="re-register tables that exist at another location instead of failing")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("tradepulse-daily-batch").getOrCreate()
     apply_cluster_settings(spark)
     events = (tables.read_json_lines(spark, args.events) if args.json else spark.read.parquet(args.events))
-    run_daily_batch(spark, events, args.output_root, args.ds, args.previous_ds).show()
+    run_daily_batch(spark, events, args.output_root, args.ds, args.previous_ds, relocate=args.relocate).show()
 
 
 if __name__ == "__main__":
