@@ -326,3 +326,12 @@ def test_batch_entry_point_from_parquet_and_json(spark, data_dir, tmp_path):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def test_streams_over_an_empty_log(spark):
+    folder = run_folder(spark, "test_empty_stream")
+    spark.createDataFrame([], messages.MESSAGE_SCHEMA).write.parquet(f"{folder}/landed/p0")
+    src = stream_of(spark, f"{folder}/landed")
+    assert consumers.stream_hourly_activity(spark, src, f"{folder}/h").count() == 0
+    assert consumers.stream_monthly_top_trade(spark, stream_of(spark, f"{folder}/landed"), f"{folder}/t").count() == 0
+    assert consumers.stream_dedup_events(spark, stream_of(spark, f"{folder}/landed"), f"{folder}/d").count() == 0
