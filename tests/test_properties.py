@@ -149,3 +149,25 @@ def test_ingest_splits_every_line_once(spark, data_dir):
     quarantined = spark.read.parquet(f"{folder}/quarantine")
     keys = valid.select("source_file", "line_no").unionByName(quarantined.select("source_file", "line_no"))
     assert keys.count() == lines.count() == keys.distinct().count()
+
+
+def test_empty_inputs(spark, data_dir):
+    from tradepulse.operators import dedup, forecast, quality, snapshots, users
+
+    events = tables.web_events(spark, f"{data_dir}/sf0.001").limit(0)
+    cleansed = cleansing.cleanse(events)
+    empties = [
+        activity.hourly_activity(cleansed), trades.monthly_top_trade(cleansed), users.sessionize_by_gap(events),
+        users.user_retention_cohorts(events), quality.data_quality_summary(events),
+        dedup.dedup_first_landed(dedup.flatten_events(events)),
+        snapshots.replay_snapshots(cleansed, "20231001", "20231031"),
+        forecast.forecast_next_month(trades.trade_month_frequency(trades.search_events(cleansed))),
+        snapshots.missing_snapshot_days(tables.trade_snapshot(spark, f"{data_dir}/sf0.001").limit(0)),
+        snapshots.latest_snapshot(tables.trade_snapshot(spark, f"{data_dir}/sf0.001").limit(0)),
+    ]
+    for df in empties:
+        assert df.count() == 0
+    lines = tables.event_lines(spark, f"{data_dir}/sf0.001").limit(0)
+    contracts = tables.event_contracts(spark, f"{data_dir}/sf0.001")
+    verdicts = validation.validation_verdicts(spark, lines, contracts).collect()
+    assert verdicts and all(r["is_valid"] and r["line_count"] == 0 for r in verdicts)
