@@ -335,3 +335,15 @@ def test_streams_over_an_empty_log(spark):
     assert consumers.stream_hourly_activity(spark, src, f"{folder}/h").count() == 0
     assert consumers.stream_monthly_top_trade(spark, stream_of(spark, f"{folder}/landed"), f"{folder}/t").count() == 0
     assert consumers.stream_dedup_events(spark, stream_of(spark, f"{folder}/landed"), f"{folder}/d").count() == 0
+
+
+def test_landing_day_replay_equals_one_pass(spark, data_dir):
+    from tradepulse.plans import incremental
+    events = tables.web_events(spark, f"{data_dir}/sf0.001")
+    folder = run_folder(spark, "test_replay_days")
+    first, last = dt.date(2024, 3, 10), dt.date(2024, 3, 13)
+    incremental.replay_landing_days(spark, events, folder, first, dt.date(2024, 3, 11))
+    got = incremental.replay_landing_days(spark, events, folder, first, last)
+    cutoff = F.lit(dt.datetime(2024, 3, 14, tzinfo=dt.timezone.utc))
+    want = activity.hourly_activity(cleansing.cleanse(events.where(F.col("landed_at") < cutoff)))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)

@@ -21,13 +21,7 @@ from tradepulse.operators.cleansing import cleanse
 from tradepulse.operators.snapshots import DS_FORMAT, SNAPSHOT_SCHEMA, merge_snapshot
 from tradepulse.operators.trades import monthly_top_trade
 from tradepulse.sources import published
-
-
-def _done(spark: SparkSession, root: str, ds: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{root}/ds={ds}/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(marker)
+from tradepulse.workspace import is_complete
 
 
 def backfill_snapshots(
@@ -41,7 +35,7 @@ def backfill_snapshots(
     written = []
     while day <= end:
         ds = day.strftime(DS_FORMAT)
-        if not _done(spark, root, ds):
+        if not is_complete(spark, f"{root}/ds={ds}"):
             batch = events.where(F.col("source_file") == f"events_{ds}.jsonl")
             prev = (day - dt.timedelta(days=1)).strftime(DS_FORMAT)
             previous = published.read_partition(spark, root, "ds", prev, SNAPSHOT_SCHEMA)

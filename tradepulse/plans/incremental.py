@@ -23,7 +23,7 @@ from tradepulse.operators.cleansing import cleanse
 from tradepulse.operators.quality import utc_date
 from tradepulse.sources import tables
 from tradepulse.sources.tables import EVENT_SCHEMA
-from tradepulse.workspace import run_folder
+from tradepulse.workspace import is_complete, run_folder
 
 HISTORY_PARTITIONS = ["landing_date"]
 LANDED_SCHEMA = T.StructType(
@@ -120,3 +120,26 @@ def hourly_activity_incremental_job(spark: SparkSession, tables_dir: str) -> Dat
         out = apply_landing_day(spark, history_root, previous, day, f"{folder}/v{version}")
         previous = f"{folder}/v{version}"
     return out
+
+
+def replay_landing_days(
+    spark: SparkSession, events: DataFrame, folder: str, first_day: dt.date, last_day: dt.date
+) -> DataFrame:
+    """Apply every landing day from first_day to last_day in order, starting from the rows
+    landed before first_day; each day's table version is kept under `folder/day=<date>`.
+    A stopped replay resumes after the last day whose version is complete. Returns the
+    table after last_day."""
+    history_root = f"{folder}/history"
+    start = f"{folder}/day={(first_day - dt.timedelta(days=1)).isoformat()}"
+    if not is_complete(spark, start):
+        before = events.where(F.col("landed_at") < F.lit(_midnight(first_day)))
+        store_landed_rows(before, history_root)
+        hourly_activity(cleanse(read_history(spark, history_root))).write.mode("overwrite").parquet(start)
+    previous, day = start, first_day
+    while day <= last_day:
+        out = f"{folder}/day={day.isoformat()}"
+        if not is_complete(spark, out):
+            store_landed_rows(events.where(utc_date(F.col("landed_at")) == F.lit(day)), history_root)
+            apply_landing_day(spark, history_root, previous, day, out)
+        previous, day = out, day + dt.timedelta(days=1)
+    return spark.read.parquet(previous)

@@ -26,3 +26,10 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder path for one run of `job`."""
     return f"{shared_root(spark)}/tradepulse-runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """True when `folder` holds Spark's success marker, i.e. a write to it committed."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
