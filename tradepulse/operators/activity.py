@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepulse.functions import times
+from tradepulse.functions import times, urls
 from tradepulse.operators.cleansing import cleanse, with_time_buckets
 from tradepulse.sources import tables
 
@@ -153,16 +153,14 @@ def site_section_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def url_host_inventory(cleansed: DataFrame) -> DataFrame:
     """Per host value (case kept, null and '' included): site label, events and
-    rows whose non-null url lacked a scheme."""
+    rows whose non-null url lacked a scheme. The label is a function of the host, so it is
+    computed once per host after grouping."""
     no_scheme = F.col("url").isNotNull() & ~F.col("url").contains("://")
     return (
-        cleansed.select("host", "url_level1", no_scheme.alias("no_scheme"))
+        cleansed.select("host", no_scheme.alias("no_scheme"))
         .groupBy("host")
-        .agg(
-            F.first("url_level1").alias("url_level1"),
-            F.count("*").alias("events"),
-            F.count_if("no_scheme").alias("no_scheme_rows"),
-        )
+        .agg(F.count("*").alias("events"), F.count_if("no_scheme").alias("no_scheme_rows"))
+        .select("host", urls.site_label(F.col("host")).alias("url_level1"), "events", "no_scheme_rows")
     )
 
 
