@@ -335,6 +335,8 @@ def test_streams_over_an_empty_log(spark):
     assert consumers.stream_hourly_activity(spark, src, f"{folder}/h").count() == 0
     assert consumers.stream_monthly_top_trade(spark, stream_of(spark, f"{folder}/landed"), f"{folder}/t").count() == 0
     assert consumers.stream_dedup_events(spark, stream_of(spark, f"{folder}/landed"), f"{folder}/d").count() == 0
+    events = consumers.consume_events(spark, stream_of(spark, f"{folder}/landed"), f"{folder}/e", f"{folder}/c")
+    assert events.count() == 0
 
 
 def test_landing_day_replay_equals_one_pass(spark, data_dir):
