@@ -25,7 +25,7 @@ from tradepulse.operators.trades import monthly_top_trade
 from tradepulse.session import apply_cluster_settings
 from tradepulse.sources import published, tables
 from tradepulse.sources.tables import EVENT_SCHEMA
-from tradepulse.workspace import run_folder
+from tradepulse.workspace import checkpointed, run_folder
 
 DETAIL_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in
                               ("user_id", "time_stamp", "url_level1", "url_level2", "url_level3", "activity")])
@@ -52,17 +52,25 @@ def publish_detail(spark: SparkSession, cleansed: DataFrame, path: str, relocate
     return spark.table("user_details")
 
 
-def publish_activity(spark: SparkSession, cleansed: DataFrame, path: str, relocate: bool = False) -> DataFrame:
-    """Write hourly activity as one CSV file, register table activity_details, return it."""
-    published.write_csv(hourly_activity(cleansed), path, single_file=True,
+def publish_activity(
+    spark: SparkSession, cleansed: DataFrame, path: str, relocate: bool = False, rows: DataFrame | None = None
+) -> DataFrame:
+    """Write hourly activity (computed from `cleansed`, or given as `rows`) as one CSV
+    file, register table activity_details, return it."""
+    activity_rows = rows if rows is not None else hourly_activity(cleansed)
+    published.write_csv(activity_rows, path, single_file=True,
                         sort_by=["time_bucket", "url_level1", "url_level2", "activity"])
     published.register_table(spark, "activity_details", path, ACTIVITY_SCHEMA, relocate=relocate)
     return spark.table("activity_details")
 
 
-def publish_trade_demand(spark: SparkSession, cleansed: DataFrame, path: str, relocate: bool = False) -> DataFrame:
-    """Write the monthly top trade as one CSV file, register table trade_demand, return it."""
-    published.write_csv(monthly_top_trade(cleansed), path, single_file=True, sort_by=["month_bucket"])
+def publish_trade_demand(
+    spark: SparkSession, cleansed: DataFrame, path: str, relocate: bool = False, rows: DataFrame | None = None
+) -> DataFrame:
+    """Write the monthly top trade (computed from `cleansed`, or given as `rows`) as one CSV
+    file, register table trade_demand, return it."""
+    demand_rows = rows if rows is not None else monthly_top_trade(cleansed)
+    published.write_csv(demand_rows, path, single_file=True, sort_by=["month_bucket"])
     published.register_table(spark, "trade_demand", path, TRADE_DEMAND_SCHEMA, relocate=relocate)
     return spark.table("trade_demand")
 
@@ -144,18 +152,21 @@ def published_event_detail_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def published_hourly_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly activity of every landed web event, published as table activity_details in
-    one file."""
+    one file. The aggregate is computed once (checkpointed) for both the file and the
+    returned rows."""
     cleansed, path = _published(spark, tables_dir, "activity_details")
-    publish_activity(spark, cleansed, path, relocate=True)
-    return hourly_activity(cleansed)
+    rows = checkpointed(hourly_activity(cleansed))
+    publish_activity(spark, cleansed, path, relocate=True, rows=rows)
+    return rows
 
 
 def published_monthly_top_trade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly top trade of every landed web event, published as table trade_demand in one
     file."""
     cleansed, path = _published(spark, tables_dir, "trade_demand")
-    publish_trade_demand(spark, cleansed, path, relocate=True)
-    return monthly_top_trade(cleansed)
+    rows = checkpointed(monthly_top_trade(cleansed))
+    publish_trade_demand(spark, cleansed, path, relocate=True, rows=rows)
+    return rows
 
 
 def main(argv: list[str] | None = None) -> None:

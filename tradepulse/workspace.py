@@ -33,3 +33,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     jvm = spark.sparkContext._jvm
     marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def checkpointed(df):
+    """`df` computed once and stored under the session's checkpoint folder (a reliable
+    checkpoint, which survives executor loss), with its lineage cut. When the session
+    names no checkpoint folder, one under the shared root is set first."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/tradepulse-checkpoints")
+    return df.checkpoint(eager=True)
