@@ -72,11 +72,19 @@ def hourly_activity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_activity(cleanse(tables.web_events(spark, tables_dir)))
 
 
-def approx_hourly_users(cleansed: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Hourly activity with a HyperLogLog++ distinct-user estimate instead of the exact count.
+def approx_distinct(col: str, lg_config_k: int = 14):
+    """Estimated number of distinct non-null values (0 for none), from a DataSketches HLL
+    sketch. The sketch keeps exact lists for small groups and grows into a fixed-size
+    sketch (2^lg_config_k slots, about 0.8% relative error at 14) only for large ones, so
+    many small groups stay cheap and large ones stay bounded."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k)), F.lit(0))
 
-    One aggregation level, fixed-size sketches per group: cheap at any volume. With
-    relative_sd 0.01 the estimate is well inside 5%, and HLL++ is exact for small groups.
+
+def approx_hourly_users(cleansed: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Hourly activity with a distinct-user estimate instead of the exact count.
+
+    One aggregation level with mergeable sketches instead of a second shuffle of every
+    distinct (group, user) pair; the estimate stays well inside 5% of the exact count.
     """
     bucketed = with_time_buckets(cleansed).select(
         "time_bucket", "url_level1", "url_level2", F.col("action").alias("activity"),
@@ -84,7 +92,7 @@ def approx_hourly_users(cleansed: DataFrame, relative_sd: float = 0.01) -> DataF
     )
     return bucketed.groupBy(*ACTIVITY_KEYS).agg(
         F.count("event_id").alias("activity_count"),
-        F.approx_count_distinct("user_id", relative_sd).alias("approx_user_count"),
+        approx_distinct("user_id", lg_config_k).alias("approx_user_count"),
     )
 
 

@@ -170,11 +170,13 @@ def trade_location_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return trade_location_demand(tables.web_events(spark, tables_dir))
 
 
-def approx_monthly_trade_users(cleansed: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per (month, trade): exact search rows and a HyperLogLog++ estimate of distinct users."""
+def approx_monthly_trade_users(cleansed: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per (month, trade): exact search rows and a sketch estimate of distinct users."""
+    from tradepulse.operators.activity import approx_distinct
+
     return search_events(cleansed).groupBy("month_bucket", "trade").agg(
         F.count("*").alias("searches"),
-        F.approx_count_distinct("user_id", relative_sd).alias("approx_users"),
+        approx_distinct("user_id", lg_config_k).alias("approx_users"),
     )
 
 
