@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradepulse.operators.cleansing import cleanse
 from tradepulse.operators.trades import search_events, trade_month_frequency
@@ -32,7 +33,7 @@ def forecast_next_month(history: DataFrame) -> DataFrame:
     last_frequency (the latest month's count, 0 when the trade had no searches then)."""
     h = history.where(F.col("trade").isNotNull() & F.col("month_bucket").isNotNull()).withColumn(
         "x", _month_index(F.col("month_bucket"))
-    ).withColumn("y", F.col("search_frequency").cast("double"))
+    ).withColumn("y", F.col("search_frequency"))
     last_month = h.agg(F.max("x")).scalar()
     per_trade = h.groupBy("trade").agg(
         F.min("x").alias("first_x"),
@@ -40,21 +41,32 @@ def forecast_next_month(history: DataFrame) -> DataFrame:
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
         F.max(F.struct("x", "y")).alias("latest"),
     ).withColumn("last_x", last_month)
-    a, b = F.col("first_x").cast("double"), F.col("last_x").cast("double")
+    # Every sum is an integer, so the fitted value is the exact fraction P / Q, rounded half
+    # up by integer division; 38-digit decimals keep the products exact at any volume.
+    exact = T.DecimalType(38, 0)
+    a, b = F.col("first_x").cast(exact), F.col("last_x").cast(exact)
+    sy, sxy = F.col("sy").cast(exact), F.col("sxy").cast(exact)
     n = b - a + 1
-    sx = (a + b) * n / 2
-    sxx = (b * (b + 1) * (2 * b + 1) - (a - 1) * a * (2 * a - 1)) / 6
+    sx = F.expr("((first_x + last_x) * (last_x - first_x + 1)) div 2").cast(exact)
+    sxx = ((b * (b + 1) * (2 * b + 1) - (a - 1) * a * (2 * a - 1)) / 6).cast(exact)
+    numer = n * sxy - sx * sy
     denom = n * sxx - sx * sx
-    slope = F.when(denom != 0, (n * F.col("sxy") - sx * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    intercept = (F.col("sy") - slope * sx) / n
     target = b + 1
-    forecast = F.greatest(F.round(intercept + slope * target), F.lit(0.0)).cast("bigint")
-    last_frequency = F.when(F.col("latest.x") == F.col("last_x"), F.col("latest.y")).otherwise(0.0).cast("bigint")
-    return per_trade.select(
+    fitted = per_trade.select(
+        "*",
+        (sy * denom - numer * sx + numer * target * n).alias("p"),
+        (n * denom).alias("q"), n.alias("n"), sy.alias("sy_exact"),
+    )
+    half_up = F.when(
+        F.col("q") == 0, F.expr("(2 * sy_exact + n) div (2 * n)")
+    ).otherwise(F.expr("(2 * p + q) div (2 * q)"))
+    forecast = F.greatest(half_up, F.lit(0)).cast("bigint")
+    last_frequency = F.when(F.col("latest.x") == F.col("last_x"), F.col("latest.y")).otherwise(0).cast("bigint")
+    return fitted.select(
         "trade",
         _index_month(F.col("last_x") + 1).alias("forecast_month"),
         forecast.alias("forecast_frequency"),
-        n.cast("bigint").alias("months_observed"),
+        F.col("n").cast("bigint").alias("months_observed"),
         last_frequency.alias("last_frequency"),
     )
 
