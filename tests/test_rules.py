@@ -192,3 +192,18 @@ def test_csv_round_trip_keeps_awkward_values(spark, tmp_path):
     got = sorted(((r["n"], r["v"]) for r in back.collect()))
     want = sorted((i, None if v == "NULL" else v) for i, v in enumerate(values))
     assert got == want
+
+
+def test_table_at_another_location_is_refused(spark, tmp_path):
+    from tradepulse.sources import published
+
+    df = spark.createDataFrame([("a", 1)], "v string, n bigint")
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    published.write_csv(df, first)
+    published.write_csv(df, second)
+    published.register_table(spark, "location_check", first, df.schema, relocate=True)
+    published.register_table(spark, "location_check", first, df.schema)
+    with pytest.raises(published.TableLocationError):
+        published.register_table(spark, "location_check", second, df.schema)
+    published.register_table(spark, "location_check", second, df.schema, relocate=True)
+    assert spark.table("location_check").count() == 1
