@@ -32,10 +32,6 @@ _NON_FINITE = r"-?Infinity|NaN"
 _OUTSIDE_STRING = r'(?=[^"]*(?:"(?:[^"\\]|\\.)*"[^"]*)*$)'
 _NON_FINITE_VALUE = r"(?<=^|[\[:,\s])(?:" + _NON_FINITE + r")(?=$|[\]},\s])" + _OUTSIDE_STRING
 
-# JSON type names reported by validation and profiling.
-JSON_TYPES = ("array", "boolean", "null", "number", "object", "string")
-
-
 def enable_last_duplicate_key_wins(spark: SparkSession) -> None:
     """Make JSON parsing keep the last value of a repeated object key instead of failing."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -115,11 +111,6 @@ def json_text(value: Column | str, path: str = "$") -> Column:
     return F.when(F.schema_of_variant(m) == "STRING", F.variant_get(m, "$", "string"))
 
 
-def member(value: Column | str, path: str) -> Column:
-    """The VARIANT at a JSON path such as '$.user.id'; SQL NULL when absent."""
-    return F.try_variant_get(_col(value), path, "variant")
-
-
 def utf8_text(binary: Column | str) -> Column:
     """UTF-8 text of a BINARY value, NULL when the bytes are not valid UTF-8."""
     b = F.col(binary) if isinstance(binary, str) else binary

@@ -68,12 +68,6 @@ def month_bucket(ts: Column | str) -> Column:
     return F.when(event_date(t).isNotNull(), F.concat(F.substring(t, 7, 4), F.substring(t, 4, 2)))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from `start` to `end` (TIMESTAMPs), rounded down; negative when end is earlier."""
-    micros = F.unix_micros(end) - F.unix_micros(start)
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
-
-
 def with_event_seconds(df, ts_col: str = "timestamp", out: str = "event_seconds"):
     """`df` plus the event time in epoch seconds as column `out`, computed once.
 
