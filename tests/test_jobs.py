@@ -349,3 +349,15 @@ def test_landing_day_replay_equals_one_pass(spark, data_dir):
     cutoff = F.lit(dt.datetime(2024, 3, 14, tzinfo=dt.timezone.utc))
     want = activity.hourly_activity(cleansing.cleanse(events.where(F.col("landed_at") < cutoff)))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_change_log_compaction_keeps_the_state(spark, data_dir):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    folder = f"{run_folder(spark, 'test_compact')}/changes"
+    for batch_id, rows in enumerate([[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)]]):
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/batch_id={batch_id}")
+        if batch_id == 1:
+            consumers.compact_changes(spark, folder, ["k"], schema)
+    got = sorted(map(tuple, consumers.current_state(spark, folder, ["k"], schema).collect()))
+    assert got == [("a", 2), ("b", 1), ("c", 5)]
