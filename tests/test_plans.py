@@ -52,3 +52,22 @@ def test_partition_read_pushes_filter(spark, data_dir):
 
 def test_top_trade_uses_group_limit(spark, data_dir):
     assert "WindowGroupLimit" in plan(trades.monthly_top_trade_job(spark, f"{data_dir}/sf0.001"))
+
+
+def _quarantine(spark, tables_dir):
+    from tradepulse.sources import tables
+
+    contract = validation.load_contract(tables.event_contracts(spark, tables_dir), validation.DEFAULT_CONTRACT)
+    return validation.quarantine(validation.check_lines(spark, tables.event_lines(spark, tables_dir), contract))
+
+
+@pytest.mark.parametrize("job", [_quarantine, validation.validation_violations_job, messages.message_decode_job],
+                         ids=lambda j: j.__name__)
+def test_json_is_parsed_once_per_row(spark, data_dir, job):
+    physical = plan(job(spark, f"{data_dir}/sf0.001")).split("== Physical Plan ==")[-1]
+    # Node details start with "(n) Name"; a filter must never carry a copy of the parse.
+    sections = physical.split("\n(")
+    filters = [sec for sec in sections if sec.split("\n", 1)[0].split(")", 1)[-1].strip().startswith("Filter")]
+    assert all("parseJson(" not in sec for sec in filters)
+    parsing = [sec for sec in sections if "parseJson(" in sec and not sec.startswith("AdaptiveSparkPlan")]
+    assert len({sec.split(")", 1)[0] for sec in parsing}) == 1

@@ -75,9 +75,12 @@ def with_json_value(df: DataFrame, text: Column | str, out: str = "_value") -> D
     """
     keep = df.columns
     staged = df.withColumn("_json_text", _finite(_col(text)))
-    staged = staged.withColumn("_json_wrapped", _wrapped(F.col("_json_text"), 0))
     t = F.col("_json_text")
-    proven = _sentinel_ok(F.col("_json_wrapped"), 0) & (~t.contains("]") | _sentinel_ok(_wrapped(t, 1), 1))
+    staged = staged.withColumns(
+        {"_json_wrapped": _wrapped(t, 0), "_json_recheck": F.when(t.contains("]"), _wrapped(t, 1))}
+    )
+    recheck_ok = t.contains("]") & _sentinel_ok(F.col("_json_recheck"), 1)
+    proven = _sentinel_ok(F.col("_json_wrapped"), 0) & (~t.contains("]") | recheck_ok)
     value = F.when(proven, F.try_variant_get(F.col("_json_wrapped"), "$[0]", "variant"))
     return staged.select(*keep, F.inline_outer(F.array(F.struct(value.alias(out)))))
 
