@@ -67,7 +67,7 @@ def _alphabet(char: str, hexadecimal: bool) -> str:
 def _permute_text(text: str, tweak: str, key: bytes, back: bool, valid: Callable[[str], bool] = lambda _: True) -> str:
     """`text` with digits turned into digits and letters into letters; other characters stay.
     The permutation is repeated until `valid` holds, as it does for `text` itself."""
-    hexadecimal = len(text) >= 16 and bool(re.fullmatch("[0-9a-f]+", text))
+    hexadecimal = tweak == "secret" and bool(re.fullmatch("[0-9a-f]+", text))
     alphabets = [_alphabet(c, hexadecimal) for c in text]
     size = 1
     for a in alphabets:
