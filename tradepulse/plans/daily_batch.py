@@ -92,8 +92,9 @@ def run_daily_batch(
     root = output_root.rstrip("/")
     needed = ["event_id", "user", "action", "url", "timestamp", "cleansed_url", "url_level1", "url_level2",
               "url_level3"]
-    spread = tables.spread_for_parsing(declared_events(events))
-    cleansed = cleanse(spread).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    for name in ("user_details", "activity_details", "trade_demand", "s_trade_demand_df"):
+        published.check_table(spark, name, f"{root}/{name}", relocate)
+    cleansed = cleanse(declared_events(events)).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         detail_rows = cleansed.count()
         publish_detail(spark, cleansed, f"{root}/user_details", relocate)
@@ -101,7 +102,7 @@ def run_daily_batch(
         demand = publish_trade_demand(spark, cleansed, f"{root}/trade_demand", relocate)
         demand_rows = demand.count()
         snapshot = publish_snapshot_partition(
-            spark, demand, "s_trade_demand_df", f"{root}/s_trade_demand_df", ds, previous_ds
+            spark, demand, "s_trade_demand_df", f"{root}/s_trade_demand_df", ds, previous_ds, relocate
         )
         snapshot_rows = snapshot.count()
     finally:
@@ -182,7 +183,11 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("tradepulse-daily-batch").getOrCreate()
     apply_cluster_settings(spark)
-    events = (tables.read_json_lines(spark, args.events) if args.json else spark.read.parquet(args.events))
+    if args.json:
+        events = tables.read_json_lines(spark, args.events)
+        print(f"lines that are not JSON objects, left out: {tables.malformed_json_lines(spark, args.events).count()}")
+    else:
+        events = spark.read.parquet(args.events)
     run_daily_batch(spark, events, args.output_root, args.ds, args.previous_ds, relocate=args.relocate).show()
 
 

@@ -19,6 +19,7 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "escape": '"',
+    "lineSep": "\n",
 }
 
 
@@ -44,11 +45,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
 
 
-def _table_location(spark: SparkSession, name: str) -> str | None:
+def _table_details(spark: SparkSession, name: str) -> dict[str, str]:
+    """Location and Type of a table, empty when there is none."""
     if not spark.catalog.tableExists(name):
-        return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
+        return {}
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name IN ('Location', 'Type')").collect()
+    return {r["col_name"]: r["data_type"] for r in rows}
 
 
 def _same_location(a: str, b: str) -> bool:
@@ -57,6 +59,24 @@ def _same_location(a: str, b: str) -> bool:
     return norm(a) == norm(b)
 
 
+def check_table(spark: SparkSession, name: str, path: str, relocate: bool = False) -> bool:
+    """True when table `name` exists at `path`, False when it has to be created there.
+
+    A table at another location is an error. With `relocate` an external one may be defined
+    anew, since that leaves its files alone; a managed one never, as its files would go too.
+    """
+    found = _table_details(spark, name)
+    if not found:
+        return False
+    if _same_location(found.get("Location", ""), path):
+        return True
+    if not relocate:
+        raise TableLocationError(f"table {name} is at {found.get('Location')}, not at {path}")
+    if found.get("Type") != "EXTERNAL":
+        raise TableLocationError(f"table {name} owns its files at {found.get('Location')} and is not relocated")
+    return False
+
+
 def register_table(
     spark: SparkSession,
     name: str,
@@ -69,19 +89,16 @@ def register_table(
     """Make `name` a table over the folder, creating it when absent (a new partitioned
     table registers the partition folders already present).
 
-    An existing table with another location is an error, unless `relocate` is set: then
-    its definition (never its files) is dropped and created again at `path`.
+    An existing table with another location is an error, unless `relocate` is set and the
+    table is external: then its definition (never its files) is dropped and made anew at `path`.
     """
-    current = _table_location(spark, name)
-    if current is not None and not _same_location(current, path):
-        if not relocate:
-            raise TableLocationError(f"table {name} is at {current}, not at {path}")
-        spark.sql(f"DROP TABLE {name}")
-        current = None
-    if current is None and partition_by:
+    present = check_table(spark, name, path, relocate)
+    if not present:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if not present and partition_by:
         _create_partitioned(spark, name, path, schema, fmt, partition_by)
         spark.catalog.recoverPartitions(name)
-    elif current is None:
+    elif not present:
         options = CSV_OPTIONS if fmt == "csv" else {}
         spark.catalog.createTable(name, path=path, source=fmt, schema=schema, **options)
     spark.catalog.refreshTable(name)

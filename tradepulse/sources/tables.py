@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,16 +47,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_for_parsing(df: DataFrame) -> DataFrame:
-    """`df` spread over at least the cluster's default parallelism before CPU-heavy per-row
-    parsing. Large inputs already arrive in many splits and pass through untouched (no
-    shuffle); a table stored as a few row groups would otherwise be parsed by a few tasks."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def web_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed web events: event_id, user{session_id,id,ip}, action, url, timestamp,
     landed_at, source_file."""
@@ -64,8 +54,8 @@ def web_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw JSON Lines text: source_file, line_no, line (spread for parsing)."""
-    return spread_for_parsing(read_table(spark, tables_dir, EVENT_LINES))
+    """Raw JSON Lines text: source_file, line_no, line."""
+    return read_table(spark, tables_dir, EVENT_LINES)
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,12 +73,45 @@ def event_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, EVENT_CONTRACTS)
 
 
+def json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of JSON Lines files: line."""
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = EVENT_SCHEMA) -> DataFrame:
-    """JSON Lines files read with the declared event schema, or with an inferred nested
-    schema when `schema` is None. Malformed lines become rows of nulls."""
-    if schema is not None:
-        return spark.read.option("mode", "PERMISSIVE").schema(schema).json(path)
-    return infer_json_lines(spark, spark.read.text(path), "value")
+    """The JSON objects of JSON Lines files, read as strictly as the validator reads them.
+
+    With a schema of strings and structs, a member is its string value, or null when it is
+    absent or of another type. With `schema` None a nested schema is inferred from all objects.
+    Lines that aren't exactly one object give no row here; see `malformed_json_lines`.
+    """
+    from tradepulse.functions.jsonvalues import enable_last_duplicate_key_wins, filter_computed, json_text, json_type, with_json_value
+
+    lines = json_lines(spark, path)
+    if schema is None:
+        return infer_json_lines(spark, lines, "line")
+    enable_last_duplicate_key_wins(spark)
+
+    def member(field: T.StructField, above: str) -> Column:
+        at = f"{above}.{field.name}"
+        if not isinstance(field.dataType, T.StructType):
+            return json_text("_doc", at).alias(field.name)
+        inner = F.try_variant_get(F.col("_doc"), at, "variant")
+        whole = F.struct(*[member(f, at) for f in field.dataType.fields])
+        return F.when(json_type(inner) == "object", whole).alias(field.name)
+
+    parsed = with_json_value(lines, F.col("line"), out="_doc")
+    objects = filter_computed(parsed, F.coalesce(json_type("_doc") == "object", F.lit(False)))
+    return objects.select(*[member(f, "$") for f in schema.fields])
+
+
+def malformed_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of JSON Lines files that aren't exactly one JSON object: line."""
+    from tradepulse.functions.jsonvalues import enable_last_duplicate_key_wins, filter_computed, json_type, with_json_value
+
+    enable_last_duplicate_key_wins(spark)
+    parsed = with_json_value(json_lines(spark, path), F.col("line"), out="_doc")
+    return filter_computed(parsed, F.coalesce(json_type("_doc") != "object", F.lit(True))).select("line")
 
 
 def _struct_type_text(variant_schema: str) -> str:
