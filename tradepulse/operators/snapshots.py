@@ -42,15 +42,14 @@ def merge_snapshot(new_rows: DataFrame, previous_rows: DataFrame, ds: str) -> Da
     """The run date's partition: new rows, then previous rows whose month (null equal to
     null) has no new row, each tagged with ds.
 
-    New rows are tagged 1 and carried rows 0, the two are unioned (duplicates kept), and per
-    month the row with the highest tag wins: a new row replaces the old one whatever its
-    count. Both inputs hold one row per month, so the ranking shuffles only a few rows.
+    A new row replaces the old one whatever its count. Both inputs hold one row per month.
     """
-    new = new_rows.select(*TOP_TRADE_COLUMNS, F.lit(1).alias("is_new"))
-    prev = previous_rows.select(*TOP_TRADE_COLUMNS, F.lit(0).alias("is_new"))
-    rank = F.row_number().over(Window.partitionBy("month_bucket").orderBy(F.col("is_new").desc()))
-    merged = new.unionByName(prev).withColumn("rank_num", rank).where(F.col("rank_num") == 1)
-    return merged.select(*TOP_TRADE_COLUMNS).withColumn("ds", F.lit(ds))
+    fresh = new_rows.select(*TOP_TRADE_COLUMNS)
+    months = fresh.select(F.col("month_bucket").alias("fresh_month"))
+    carried = previous_rows.select(*TOP_TRADE_COLUMNS).join(
+        months, F.col("month_bucket").eqNullSafe(F.col("fresh_month")), "left_anti"
+    )
+    return fresh.unionByName(carried).withColumn("ds", F.lit(ds))
 
 
 def snapshot_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,7 +150,13 @@ def snapshot_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_snapshot_partition(
-    spark: SparkSession, new_rows: DataFrame, table: str, root: str, ds: str, previous_ds: str | None = None
+    spark: SparkSession,
+    new_rows: DataFrame,
+    table: str,
+    root: str,
+    ds: str,
+    previous_ds: str | None = None,
+    relocate: bool = False,
 ) -> DataFrame:
     """Merge new rows over the previous day's partition and overwrite partition ds only.
 
@@ -161,9 +166,10 @@ def publish_snapshot_partition(
     ds, prev = run_dates(ds, previous_ds)
     previous = published.read_partition(spark, root, "ds", prev, SNAPSHOT_SCHEMA)
     merged = merge_snapshot(new_rows, previous, ds)
+    published.check_table(spark, table, root, relocate)
     published.overwrite_partition(merged, root, "ds", ds)
     published.register_table(spark, table, root, SNAPSHOT_TABLE_SCHEMA, fmt="parquet", partition_by=["ds"],
-                             relocate=True)
+                             relocate=relocate)
     published.add_partition(spark, table, "ds", ds)
     return published.read_partition(spark, root, "ds", ds, SNAPSHOT_SCHEMA).withColumn("ds", F.lit(ds))
 
