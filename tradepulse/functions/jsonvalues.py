@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 # Non-finite number literals accepted as JSON numbers.
 _NON_FINITE = r"-?Infinity|NaN"
 # The rest of the text holds an even number of unescaped double quotes: the token is not
-# inside a string.
-_OUTSIDE_STRING = r'(?=[^"]*(?:"(?:[^"\\]|\\.)*"[^"]*)*$)'
+# inside a string. Every repetition is possessive, so the matcher loops instead of recursing
+# and strings of any length are safe.
+_OUTSIDE_STRING = r'(?=[^"]*+(?:"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"[^"]*+)*+\z)'
 _NON_FINITE_VALUE = r"(?<=^|[\[:,\s])(?:" + _NON_FINITE + r")(?=$|[\]},\s])" + _OUTSIDE_STRING
 
 def enable_last_duplicate_key_wins(spark: SparkSession) -> None:

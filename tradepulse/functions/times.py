@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The only accepted layout of an event time, as a regular expression and as a date pattern.
-EVENT_TIME_REGEX = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}$"
+EVENT_TIME_REGEX = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}\z"
 EVENT_DATE_FORMAT = "dd/MM/yyyy"
 
 

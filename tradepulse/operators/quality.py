@@ -148,8 +148,8 @@ def approx_landing_delay_quantiles_job(spark: SparkSession, tables_dir: str) ->
 
 
 # Address kinds: dotted quad with parts up to 255; hex digits and colons up to 39 characters.
-_IPV4 = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
-_IPV6 = r"^[0-9A-Fa-f:]*:[0-9A-Fa-f:]*$"
+_IPV4 = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})\z"
+_IPV6 = r"^[0-9A-Fa-f:]*:[0-9A-Fa-f:]*\z"
 
 
 def ip_kind(ip: Column) -> Column:
