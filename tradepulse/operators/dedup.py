@@ -12,7 +12,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradepulse.operators.quality import utc_date
 from tradepulse.sources import tables
 
 KEYED_COLUMNS = ["event_id", "session_id", "user_id", "ip", "action", "url", "timestamp", "landed_at", "source_file"]
@@ -69,8 +68,9 @@ def upsert_events(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def landing_day_batch(flat: DataFrame, day: dt.date) -> DataFrame:
-    """Rows landed on one UTC day."""
-    return flat.where(utc_date(F.col("landed_at")) == F.lit(day))
+    """Rows landed on one UTC day, as a range of instants that the scan can filter by."""
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    return flat.where((F.col("landed_at") >= F.lit(start)) & (F.col("landed_at") < F.lit(start + dt.timedelta(days=1))))
 
 
 def event_upsert_run(spark: SparkSession, flat: DataFrame, day: dt.date, folder: str) -> DataFrame:

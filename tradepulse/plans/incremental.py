@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from tradepulse.functions import times
 from tradepulse.operators.activity import ACTIVITY_COLUMNS, hourly_activity
 from tradepulse.operators.cleansing import cleanse
+from tradepulse.operators.dedup import landing_day_batch
 from tradepulse.operators.quality import utc_date
 from tradepulse.sources import tables
 from tradepulse.sources.tables import EVENT_SCHEMA
@@ -37,7 +38,7 @@ HISTORY_SCHEMA = T.StructType(
 
 def store_landed_rows(rows: DataFrame, history_root: str) -> None:
     """Write landed rows into the history, overwriting exactly the landing-date partitions
-    they fall in, one sorted file run per landing day; rows without a readable time keep a
+    they fall in, sorted by event date; a large landing day is spread over many tasks. Rows without a readable time keep a
     null event date."""
     staged = rows.select(*LANDED_SCHEMA.fieldNames()).withColumns(
         {
@@ -46,7 +47,7 @@ def store_landed_rows(rows: DataFrame, history_root: str) -> None:
         }
     )
     (
-        staged.repartition("landing_date")
+        staged.repartitionByRange("landing_date", "event_date", F.xxhash64("event_id", "timestamp"))
         .sortWithinPartitions("landing_date", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -113,7 +114,7 @@ def hourly_activity_incremental_job(spark: SparkSession, tables_dir: str) -> Dat
     events = tables.web_events(spark, tables_dir)
     store_landed_rows(events.where(F.col("landed_at") < F.lit(_midnight(day))), history_root)
     hourly_activity(cleanse(read_history(spark, history_root))).write.mode("overwrite").parquet(f"{folder}/v0")
-    day_rows = events.where(utc_date(F.col("landed_at")) == F.lit(day))
+    day_rows = landing_day_batch(events, day)
     previous = f"{folder}/v0"
     for version in (1, 2):
         store_landed_rows(day_rows, history_root)
@@ -139,7 +140,7 @@ def replay_landing_days(
     while day <= last_day:
         out = f"{folder}/day={day.isoformat()}"
         if not is_complete(spark, out):
-            store_landed_rows(events.where(utc_date(F.col("landed_at")) == F.lit(day)), history_root)
+            store_landed_rows(landing_day_batch(events, day), history_root)
             apply_landing_day(spark, history_root, previous, day, out)
         previous, day = out, day + dt.timedelta(days=1)
     return spark.read.parquet(previous)
