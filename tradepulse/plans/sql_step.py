@@ -9,22 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tradepulse.functions import times
 from tradepulse.operators.cleansing import cleanse
 from tradepulse.operators.snapshots import run_dates
 from tradepulse.sources import tables
 
-CLEANSED_VIEW = "event_master"
+CLEANSED_VIEW = "cleansed_events"
 
 # Searches per trade on the run date and the day before, by event date.
 RUN_DATE_TRADE_SEARCHES = """
-SELECT date_format(to_date(substr(timestamp, 1, 10), 'dd/MM/yyyy'), 'yyyyMMdd') AS event_ds,
+SELECT date_format(event_date, 'yyyyMMdd') AS event_ds,
        url_level3 AS trade,
        count(*) AS searches,
        count(DISTINCT user.id) AS users
-FROM event_master
+FROM cleansed_events
 WHERE cleansed_url LIKE '%/find/%'
-  AND timestamp RLIKE '^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2}$'
-  AND date_format(try_to_date(substr(timestamp, 1, 10), 'dd/MM/yyyy'), 'yyyyMMdd') IN (:ds, :previous_ds)
+  AND date_format(event_date, 'yyyyMMdd') IN (:ds, :previous_ds)
 GROUP BY 1, 2
 """
 
@@ -32,10 +32,10 @@ GROUP BY 1, 2
 def run_sql_step(
     spark: SparkSession, cleansed: DataFrame, sql: str, ds: str, previous_ds: str | None = None
 ) -> DataFrame:
-    """Register the cleansed events as view event_master and run `sql` with :ds and
-    :previous_ds bound."""
+    """Register the cleansed events as view cleansed_events and run `sql` with :ds and
+    :previous_ds bound. Column event_date is the date of the event time, null when that is not valid."""
     ds, previous_ds = run_dates(ds, previous_ds)
-    cleansed.createOrReplaceTempView(CLEANSED_VIEW)
+    cleansed.withColumn("event_date", times.event_date("timestamp")).createOrReplaceTempView(CLEANSED_VIEW)
     return spark.sql(sql, args={"ds": ds, "previous_ds": previous_ds})
 
 

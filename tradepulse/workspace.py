@@ -1,8 +1,8 @@
 """Where jobs keep the files they write: a fresh folder per run under a shared location.
 
 The location comes from the session, never from a machine-local temporary folder:
-`spark.checkpoint.dir` (the cluster's shared checkpoint folder) when set, else the SQL
-warehouse folder, where managed tables live anyway. Each run takes a new sub-folder, so two
+`spark.checkpoint.dir`, the cluster's shared checkpoint folder. Only a session on one machine
+may leave it unset; it then uses the SQL warehouse folder. Each run takes a new sub-folder, so two
 runs never touch each other's files and nothing has to be deleted.
 """
 
@@ -18,8 +18,10 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    if not root and spark.sparkContext.master.startswith("local"):
         root = spark.conf.get("spark.sql.warehouse.dir")
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
