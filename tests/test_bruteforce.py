@@ -185,7 +185,7 @@ def test_late_messages_match_python(spark, odd):
 def test_sql_step_binds_run_dates(spark, data_dir):
     src = f"{data_dir}/sf0.01"
     cleansed = cleansing.cleanse(tables.web_events(spark, src))
-    got = sql_step.run_sql_step(spark, cleansed, "SELECT count(*) AS n FROM event_master WHERE :ds > :previous_ds",
+    got = sql_step.run_sql_step(spark, cleansed, "SELECT count(*) AS n FROM cleansed_events WHERE :ds > :previous_ds",
                                 "20240315").first()["n"]
     assert got == cleansed.count()
     report = sql_step.run_sql_step(spark, cleansed, sql_step.RUN_DATE_TRADE_SEARCHES, "20240315")
