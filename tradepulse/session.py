@@ -2,8 +2,12 @@
 
 At large scale the jobs rely on adaptive execution (runtime broadcast of small sides, split
 skewed shuffle partitions, coalesced small partitions), a UTC session for time output, and a
-RocksDB state store for streaming aggregation state that outgrows executor memory. Shuffle
-and scan partition sizes are targets per task, so they hold at any data volume.
+RocksDB state store for streaming aggregation state that outgrows executor memory.
+
+Scan sizes are targets per task. The number of shuffle partitions is not: adaptive execution
+merges small partitions but doesn't split large ones for aggregates. Give
+`spark.sql.shuffle.partitions` as an override of about one for each 256 MB that the largest
+shuffle moves; 4,000 suits about 1 TB.
 """
 
 from __future__ import annotations
