@@ -32,27 +32,24 @@ def flatten_events(events: DataFrame) -> DataFrame:
 TIE_ORDER = ["source_file", "action", "url", "timestamp", "user_id", "session_id", "ip"]
 
 
-def _pick(flat: DataFrame, landing_key: Column, with_copies: bool) -> DataFrame:
-    order = [landing_key.alias("order_0")] + [F.col(c).alias(f"order_{i + 1}") for i, c in enumerate(TIE_ORDER)]
-    chosen = F.min(F.struct(*order, *[F.col(c) for c in KEYED_COLUMNS]))
-    aggs = [chosen.alias("row")]
-    if with_copies:
-        aggs.append(F.count("*").alias("copies"))
-    picked = flat.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(*aggs)
-    cols = [F.col(f"row.{c}").alias(c) for c in KEYED_COLUMNS]
-    if with_copies:
-        cols.append(F.col("copies"))
-    return picked.select(*cols)
+def _pick(flat: DataFrame, sign: int, *counts: Column) -> DataFrame:
+    """The row of each event id with the smallest landing time times `sign`. The ordering fields
+    are the row's own columns, so each value is shuffled once."""
+    landing = (F.unix_micros("landed_at") * sign).alias("landing")
+    picked = flat.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(
+        F.min(F.struct(landing, *TIE_ORDER)).alias("row"), *counts
+    )
+    return picked.select("*", "row.*").withColumn("landed_at", F.timestamp_micros(F.col("landing") * sign))
 
 
 def dedup_first_landed(flat: DataFrame) -> DataFrame:
     """One row per non-null event id: the earliest landed copy, and the number of copies."""
-    return _pick(flat, F.col("landed_at"), with_copies=True)
+    return _pick(flat, 1, F.count("*").alias("copies")).select(*KEYED_COLUMNS, "copies")
 
 
 def latest_per_id(flat: DataFrame) -> DataFrame:
     """One row per non-null event id: the latest landed copy (ties by the row order)."""
-    return _pick(flat, -F.unix_micros("landed_at"), with_copies=False)
+    return _pick(flat, -1).select(*KEYED_COLUMNS)
 
 
 def event_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
