@@ -12,12 +12,13 @@ window would send every search event of a popular trade to one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradepulse.functions import times, urls
 from tradepulse.operators.cleansing import cleanse
 from tradepulse.sources import tables
+from tradepulse.workspace import checkpointed
 
 TOP_TRADE_COLUMNS = ["month_bucket", "trade", "search_frequency"]
 
@@ -25,7 +26,12 @@ TOP_TRADE_COLUMNS = ["month_bucket", "trade", "search_frequency"]
 def search_events(cleansed: DataFrame, marker: str = urls.SEARCH_MARKER, keep: tuple[str, ...] = ()) -> DataFrame:
     """Search event rows: event_id, user_id, site, month_bucket, trade and the raw timestamp,
     plus the columns named in `keep`."""
-    return cleansed.where(F.col("cleansed_url").contains(marker)).select(
+    return search_columns(cleansed.where(F.col("cleansed_url").contains(marker)), keep)
+
+
+def search_columns(found: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of `search_events` for events already known to be searches."""
+    return found.select(
         *keep,
         "event_id",
         F.col("user.id").alias("user_id"),
@@ -42,16 +48,32 @@ def trade_month_frequency(searches: DataFrame) -> DataFrame:
     return searches.groupBy("month_bucket", "trade").agg(F.count("user_id").alias("search_frequency"))
 
 
+def _rank_order() -> list[Column]:
+    return [F.col("search_frequency").desc(), F.col("trade").asc_nulls_last()]
+
+
 def _rank_window(partition: list[str]) -> Window:
-    return Window.partitionBy(*partition).orderBy(
-        F.col("search_frequency").desc(), F.col("trade").asc_nulls_last()
-    )
+    return Window.partitionBy(*partition).orderBy(*_rank_order())
 
 
 def trade_month_counts(cleansed: DataFrame) -> DataFrame:
-    """Every (month, trade) with its search frequency and rank within the month."""
+    """Every (month, trade) with its search frequency and rank within the month.
+
+    Trades are URL text, so a month can hold more of them than one task should sort. The rows
+    are dealt by range in rank order and stored; a row's rank is its place in its range plus
+    the number of its month's rows in earlier ranges.
+    """
     freq = trade_month_frequency(search_events(cleansed))
-    return freq.withColumn("search_rank", F.row_number().over(_rank_window(["month_bucket"])))
+    dealt = freq.repartitionByRange(F.col("month_bucket"), *_rank_order())
+    ranges = checkpointed(dealt.withColumn("range_no", F.spark_partition_id()))
+    earlier = Window.partitionBy("month_bucket").orderBy("range_no").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("month_bucket", "range_no").agg(F.count("*").alias("size"))
+    before = sizes.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0))).alias("b")
+    placed = ranges.withColumn("place", F.row_number().over(_rank_window(["month_bucket", "range_no"]))).alias("r")
+    same_range = F.col("r.month_bucket").eqNullSafe(F.col("b.month_bucket")) & (F.col("r.range_no") == F.col("b.range_no"))
+    return placed.join(before, same_range).select(
+        "r.month_bucket", "r.trade", "r.search_frequency", (F.col("place") + F.col("before")).cast("int").alias("search_rank")
+    )
 
 
 def trade_month_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +88,12 @@ def monthly_top_trade(cleansed: DataFrame) -> DataFrame:
     number is planned as a per-month group limit before and after the shuffle. Rows come
     ordered by month, null month first; the sort only sees one row per month.
     """
-    ranked = trade_month_counts(cleansed)
+    return top_trades(search_events(cleansed))
+
+
+def top_trades(searches: DataFrame) -> DataFrame:
+    """`monthly_top_trade` of search event rows."""
+    ranked = trade_month_frequency(searches).withColumn("search_rank", F.row_number().over(_rank_window(["month_bucket"])))
     return ranked.where(F.col("search_rank") == 1).select(*TOP_TRADE_COLUMNS).orderBy("month_bucket")
 
 
@@ -98,10 +125,13 @@ def search_events_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trade_search_share(cleansed: DataFrame) -> DataFrame:
-    """Per (month, trade): search rows and their share of the month's search rows."""
-    counts = search_events(cleansed).groupBy("month_bucket", "trade").agg(F.count("*").alias("searches"))
-    month_total = F.sum("searches").over(Window.partitionBy("month_bucket"))
-    return counts.withColumn("share", F.col("searches") / month_total)
+    """Per (month, trade): search rows and their share of the month's search rows. The totals,
+    one row per month, are joined back, so no task gathers all trades of a month."""
+    counts = search_events(cleansed).groupBy("month_bucket", "trade").agg(F.count("*").alias("searches")).alias("c")
+    totals = counts.groupBy("month_bucket").agg(F.sum("searches").alias("month_total")).alias("t")
+    return counts.join(totals, F.col("c.month_bucket").eqNullSafe(F.col("t.month_bucket"))).select(
+        "c.month_bucket", "c.trade", "c.searches", (F.col("c.searches") / F.col("t.month_total")).alias("share")
+    )
 
 
 def trade_search_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:

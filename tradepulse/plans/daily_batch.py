@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradepulse.functions.urls import is_search
 from tradepulse.operators.activity import event_detail, hourly_activity
 from tradepulse.operators.cleansing import cleanse
 from tradepulse.operators.snapshots import publish_snapshot_partition, run_dates
-from tradepulse.operators.trades import monthly_top_trade
+from tradepulse.operators.trades import monthly_top_trade, search_columns, top_trades
 from tradepulse.session import apply_cluster_settings
 from tradepulse.sources import published, tables
 from tradepulse.sources.tables import EVENT_SCHEMA
@@ -90,16 +91,17 @@ def run_daily_batch(
         raise ValueError("run date ds (yyyyMMdd) is required")
     ds, previous_ds = run_dates(ds, previous_ds)
     root = output_root.rstrip("/")
-    needed = ["event_id", "user", "action", "url", "timestamp", "cleansed_url", "url_level1", "url_level2",
-              "url_level3"]
+    needed = ["event_id", "user", "action", "timestamp", "url_level1", "url_level2", "url_level3"]
     for name in ("user_details", "activity_details", "trade_demand", "s_trade_demand_df"):
         published.check_table(spark, name, f"{root}/{name}", relocate)
-    cleansed = cleanse(declared_events(events)).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    cleansed = cleanse(declared_events(events)).select(*needed, is_search("cleansed_url").alias("is_search"))
+    cleansed = cleansed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         detail_rows = cleansed.count()
         publish_detail(spark, cleansed, f"{root}/user_details", relocate)
         activity_rows = publish_activity(spark, cleansed, f"{root}/activity_details", relocate).count()
-        demand = publish_trade_demand(spark, cleansed, f"{root}/trade_demand", relocate)
+        top = top_trades(search_columns(cleansed.where("is_search")))
+        demand = publish_trade_demand(spark, cleansed, f"{root}/trade_demand", relocate, rows=top)
         demand_rows = demand.count()
         snapshot = publish_snapshot_partition(
             spark, demand, "s_trade_demand_df", f"{root}/s_trade_demand_df", ds, previous_ds, relocate
