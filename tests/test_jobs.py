@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tradepulse.functions import times
-from tradepulse.operators import activity, cleansing, quality, snapshots, trades, users
+from tradepulse.operators import activity, cleansing, dedup, quality, snapshots, trades, users
 from tradepulse.operators.snapshots import SNAPSHOT_SCHEMA
 from tradepulse.sources import messages, tables
 from tradepulse.streaming import consumers
@@ -351,6 +351,39 @@ def test_landing_day_replay_equals_one_pass(spark, data_dir):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
+def test_landing_day_keeps_the_files_of_other_dates(spark, data_dir):
+    from tradepulse.plans import incremental
+    events = tables.web_events(spark, f"{data_dir}/sf0.001")
+    folder, day = run_folder(spark, "test_other_dates"), dt.date(2024, 3, 10)
+
+    def files():
+        hourly = incremental.read_hourly(spark, f"{folder}/hourly").withColumn("file", F.input_file_name())
+        return {tuple(r) for r in hourly.select(F.substring("time_bucket", 1, 8), "file").distinct().collect()}
+
+    incremental.replay_landing_days(spark, events, folder, day, day - dt.timedelta(days=1))
+    before = files()
+    incremental.replay_landing_days(spark, events, folder, day, day)
+    landed = dedup.landing_day_batch(events, day)
+    touched = {r[0] for r in landed.select(F.substring(times.hour_bucket("timestamp"), 1, 8)).distinct().collect()}
+    after = files()
+    assert touched and {f for f in before if f[0] not in touched} == {f for f in after if f[0] not in touched}
+    assert not {f for f in before if f[0] in touched} & after
+
+
+def test_month_ranks_continue_across_ranges(spark):
+    rows = [(str(i), ("u",), f"site.example/find/t{i % 37:02d}", f"01/{1 + i % 3:02d}/2024 00:00:00") for i in range(600)]
+    events = spark.createDataFrame(rows, "event_id string, user struct<id:string>, url string, timestamp string")
+    events = events.withColumn("user", F.struct(F.col("user.id").alias("id"), F.lit("s").alias("session_id")))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = trades.trade_month_counts(cleansing.cleanse(events)).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for month in {r["month_bucket"] for r in got}:
+        ordered = sorted((r for r in got if r["month_bucket"] == month), key=lambda r: (-r["search_frequency"], r["trade"]))
+        assert [r["search_rank"] for r in ordered] == list(range(1, len(ordered) + 1)) and len(ordered) == 37
+
+
 def test_change_log_compaction_keeps_the_state(spark, data_dir):
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])

@@ -3,10 +3,10 @@
 Landed rows are kept in a history folder partitioned by landing date, each partition
 sorted by event date. A landing day's rows overwrite exactly their own partition, so storing
 a day twice changes nothing; the number of partitions follows the calendar, not the data
-volume. A day can hold events of old hours (late arrivals), so it rewrites exactly the
-hourly groups whose hour occurs in its rows, recounted over every row landed so far for
-those hours; every other hour is kept as stored. The recount's event-date filter is pushed
-into the Parquet scan, where the sort lets row-group statistics skip everything else.
+volume. The hourly table is partitioned by event date. A day can hold events of old hours
+(late arrivals), so the event dates in its rows are recounted over every row landed so far,
+and only their partitions are overwritten. The recount's event-date filter is pushed into the
+Parquet scan, where the sort lets row-group statistics skip everything else.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradepulse.functions import times
-from tradepulse.operators.activity import ACTIVITY_COLUMNS, hourly_activity
+from tradepulse.operators.activity import ACTIVITY_COLUMNS, ACTIVITY_KEYS, hourly_activity
 from tradepulse.operators.cleansing import cleanse
 from tradepulse.operators.dedup import landing_day_batch
 from tradepulse.operators.quality import utc_date
+from tradepulse.plans.daily_batch import ACTIVITY_SCHEMA
 from tradepulse.sources import tables
 from tradepulse.sources.tables import EVENT_SCHEMA
 from tradepulse.workspace import is_complete, run_folder
@@ -38,8 +39,8 @@ HISTORY_SCHEMA = T.StructType(
 
 def store_landed_rows(rows: DataFrame, history_root: str) -> None:
     """Write landed rows into the history, overwriting exactly the landing-date partitions
-    they fall in, sorted by event date; a large landing day is spread over many tasks. Rows without a readable time keep a
-    null event date."""
+    they fall in, sorted by event date; a large landing day is spread over many tasks. Rows
+    without a readable time keep a null event date."""
     staged = rows.select(*LANDED_SCHEMA.fieldNames()).withColumns(
         {
             "event_date": F.date_format(times.event_date(F.col("timestamp")), "yyyy-MM-dd"),
@@ -61,43 +62,39 @@ def read_history(spark: SparkSession, history_root: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(history_root)
 
 
-def touched_hours(day_rows: DataFrame) -> DataFrame:
-    """Distinct hour buckets (null included) of one landing day's rows."""
-    return day_rows.select(times.hour_bucket(F.col("timestamp")).alias("time_bucket")).distinct()
+def recount_dates(events: DataFrame, table_path: str) -> None:
+    """Write the hourly activity of `events` into the table, replacing exactly the event dates
+    they hold. The files of all other dates stay as they are."""
+    hourly = hourly_activity(cleanse(events)).withColumn("event_date", F.substring("time_bucket", 1, 8))
+    (
+        hourly.repartitionByRange(*ACTIVITY_KEYS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("event_date")
+        .parquet(table_path)
+    )
 
 
-def refresh_hours(table: DataFrame, landed_so_far: DataFrame, day_rows: DataFrame) -> DataFrame:
-    """The hourly table after applying one landing day: touched hours recounted over all
-    rows landed so far, other hours unchanged. Null hour matches null hour."""
-    hours = touched_hours(day_rows).alias("h")
-    history = landed_so_far.withColumn("time_bucket_key", times.hour_bucket(F.col("timestamp")))
-    in_touched = history.join(hours, history["time_bucket_key"].eqNullSafe(F.col("h.time_bucket")), "left_semi")
-    recounted = hourly_activity(cleanse(in_touched.drop("time_bucket_key")))
-    kept = table.join(hours, table["time_bucket"].eqNullSafe(F.col("h.time_bucket")), "left_anti")
-    return kept.select(*ACTIVITY_COLUMNS).unionByName(recounted.select(*ACTIVITY_COLUMNS))
+def read_hourly(spark: SparkSession, table_path: str) -> DataFrame:
+    """The hourly table, without its partition column."""
+    return spark.read.schema(ACTIVITY_SCHEMA).parquet(table_path).select(*ACTIVITY_COLUMNS)
 
 
-def apply_landing_day(
-    spark: SparkSession, history_root: str, table_path: str, day: dt.date, out_path: str
-) -> DataFrame:
-    """Apply stored landing day `day` to the hourly table at `table_path`, writing the new
-    version to `out_path` (never over the version being read).
+def apply_landing_day(spark: SparkSession, history_root: str, table_path: str, day: dt.date) -> None:
+    """Apply stored landing day `day` to the hourly table: the event dates of its rows are
+    recounted over every row landed so far. Applying a day again changes nothing.
 
     The event dates of one landing day are few (its rows land at most some days late), so
     they are read on the driver and become a filter pushed into the history scan.
     """
     history = read_history(spark, history_root)
     landing = day.isoformat()
-    day_rows = history.where(F.col("landing_date") == landing)
-    dates = [r["event_date"] for r in day_rows.select("event_date").distinct().collect()]
+    dates = [r["event_date"] for r in history.where(F.col("landing_date") == landing).select("event_date").distinct().collect()]
     known = [d for d in dates if d is not None]
     in_dates = F.col("event_date").isin(*known) if known else F.lit(False)
     if None in dates:
         in_dates = in_dates | F.col("event_date").isNull()
-    landed_so_far = history.where((F.col("landing_date") <= landing) & in_dates)
-    refreshed = refresh_hours(spark.read.parquet(table_path), landed_so_far, day_rows)
-    refreshed.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    recount_dates(history.where((F.col("landing_date") <= landing) & in_dates), table_path)
 
 
 def _midnight(day: dt.date) -> dt.datetime:
@@ -113,34 +110,30 @@ def hourly_activity_incremental_job(spark: SparkSession, tables_dir: str) -> Dat
     history_root = f"{folder}/history"
     events = tables.web_events(spark, tables_dir)
     store_landed_rows(events.where(F.col("landed_at") < F.lit(_midnight(day))), history_root)
-    hourly_activity(cleanse(read_history(spark, history_root))).write.mode("overwrite").parquet(f"{folder}/v0")
-    day_rows = landing_day_batch(events, day)
-    previous = f"{folder}/v0"
-    for version in (1, 2):
-        store_landed_rows(day_rows, history_root)
-        out = apply_landing_day(spark, history_root, previous, day, f"{folder}/v{version}")
-        previous = f"{folder}/v{version}"
-    return out
+    recount_dates(read_history(spark, history_root), f"{folder}/hourly")
+    for _ in range(2):
+        store_landed_rows(landing_day_batch(events, day), history_root)
+        apply_landing_day(spark, history_root, f"{folder}/hourly", day)
+    return read_hourly(spark, f"{folder}/hourly")
 
 
 def replay_landing_days(
     spark: SparkSession, events: DataFrame, folder: str, first_day: dt.date, last_day: dt.date
 ) -> DataFrame:
     """Apply every landing day from first_day to last_day in order, starting from the rows
-    landed before first_day; each day's table version is kept under `folder/day=<date>`.
-    A stopped replay resumes after the last day whose version is complete. Returns the
-    table after last_day."""
-    history_root = f"{folder}/history"
-    start = f"{folder}/day={(first_day - dt.timedelta(days=1)).isoformat()}"
-    if not is_complete(spark, start):
-        before = events.where(F.col("landed_at") < F.lit(_midnight(first_day)))
-        store_landed_rows(before, history_root)
-        hourly_activity(cleanse(read_history(spark, history_root))).write.mode("overwrite").parquet(start)
-    previous, day = start, first_day
+    landed before first_day. Each finished day leaves a marker under `folder`/applied, and a
+    stopped replay resumes after the last one. Returns the table after last_day."""
+    history_root, table_path = f"{folder}/history", f"{folder}/hourly"
+    day = first_day - dt.timedelta(days=1)
     while day <= last_day:
-        out = f"{folder}/day={day.isoformat()}"
-        if not is_complete(spark, out):
-            store_landed_rows(landing_day_batch(events, day), history_root)
-            apply_landing_day(spark, history_root, previous, day, out)
-        previous, day = out, day + dt.timedelta(days=1)
-    return spark.read.parquet(previous)
+        marker = f"{folder}/applied/{day.isoformat()}"
+        if not is_complete(spark, marker):
+            if day < first_day:
+                store_landed_rows(events.where(F.col("landed_at") < F.lit(_midnight(first_day))), history_root)
+                recount_dates(read_history(spark, history_root), table_path)
+            else:
+                store_landed_rows(landing_day_batch(events, day), history_root)
+                apply_landing_day(spark, history_root, table_path, day)
+            spark.range(0).write.mode("overwrite").parquet(marker)
+        day += dt.timedelta(days=1)
+    return read_hourly(spark, table_path)
