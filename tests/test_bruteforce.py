@@ -120,8 +120,12 @@ def test_dead_letters_match_python(spark, odd):
     log = messages.message_log(spark, odd)
     doc = validation.load_contract(tables.event_contracts(spark, odd), validation.DEFAULT_CONTRACT)
     members = _declared(json.loads(doc))
+    folder = run_folder(spark, "t_dead")
     got = {(r["partition"], r["offset"]): r["reason"] for r in consumers.stream_dead_letters(
-        spark, messages.message_log_stream(spark, odd), doc, run_folder(spark, "t_dead")).collect()}
+        spark, messages.message_log_stream(spark, odd), doc, folder).collect()}
+    passed = {(r["partition"], r["offset"]) for r in consumers.routed_events(spark, folder).collect()}
+    landed = {(r["partition"], r["offset"]) for r in log.where("topic = 'web-events'").collect()}
+    assert passed and passed == landed - set(got)
     want = {}
     for r in log.collect():
         if r["topic"] != "web-events":
