@@ -118,6 +118,14 @@ def test_repeated_passages(docs):
     assert set(after[second].text.split("\n")) < set(before[second].split("\n")) and after[second].n_chars == len(after[second].text)
 
 
+def test_short_passages_are_found_between_any_lines(spark):
+    passage = [" ".join(prose(90 + i, n)) for i, n in enumerate((27, 31))]
+    rows = [(i, "\n".join([" ".join(prose(200 + i, 12)), *passage, " ".join(prose(300 + i, 30))])) for i in range(30)]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] == rows[0][1]
+    assert all(got[i].split("\n") == [x for x in text.split("\n") if x not in passage] for i, text in rows[1:])
+
+
 def test_line_chunks_join_to_the_text(docs):
     joined = F.array_join(F.transform(line_dedup.line_chunks(F.col("text")), lambda c: c["text"]), "\n")
     assert docs.where(joined != F.coalesce("text", F.lit(""))).count() == 0

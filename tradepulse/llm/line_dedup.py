@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tradepulse.llm.corpus import documents, let, stored, word_count
 
-LONG_WORDS = 50
+# Half of the shortest passage worth removing (50 words), so that a passage of two lines, whose
+# borders depend on the lines around it, has a line that is found by itself.
+LONG_WORDS = 25
 DIVISOR = 2
 
 
