@@ -51,8 +51,8 @@ def line_chunks(text: Column, long_words: int = LONG_WORDS, divisor: int = DIVIS
 
 
 def drop_repeated_passages(docs: DataFrame, long_words: int = LONG_WORDS, divisor: int = DIVISOR) -> DataFrame:
-    """`docs` without the multi-line chunks that an earlier document, or an earlier place in
-    the same one, already holds.
+    """`docs` without the multi-line chunks, and the single lines of `long_words` words or more,
+    that an earlier document, or an earlier place in the same one, already holds.
 
     Chunk hashes are counted first. Only chunks whose hash repeats are then grouped by their
     bytes, and of each group the occurrence with the smallest doc_id and place stays. Counts
