@@ -126,6 +126,18 @@ def test_short_passages_are_found_between_any_lines(spark):
     assert all(got[i].split("\n") == [x for x in text.split("\n") if x not in passage] for i, text in rows[1:])
 
 
+def test_nothing_is_left_of_repeated_documents(spark):
+    sizes = [30, 4, 28, 3, 40, 5, 6, 27, 2]
+    lines = [" ".join(prose(500 + i, n)) for i, n in enumerate(sizes)]
+    other = " ".join(prose(600, 30))
+    rows = [(1, "\n".join(lines)), (2, "\n".join(lines)), (3, "\n".join([other, *lines])), (4, f"{lines[1]}\n{' '.join(prose(601, 30))}"),
+            (5, "\n\n" + "\n\n".join(lines[:3])), (6, "\n\n".join(lines[:3]) + "\n"), (7, "one short line"), (8, "one short line"),
+            (9, "a b\nc d"), (10, "e f\ng h"), (11, "a b\nc d")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[2] == got[6] == got[11] == "" and got[3] == other
+    assert all(got[i] == text for i, text in rows if i in (1, 4, 7, 8, 9, 10))
+
+
 def test_line_chunks_join_to_the_text(docs):
     joined = F.array_join(F.transform(line_dedup.line_chunks(F.col("text")), lambda c: c["text"]), "\n")
     assert docs.where(joined != F.coalesce("text", F.lit(""))).count() == 0

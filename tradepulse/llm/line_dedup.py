@@ -18,60 +18,86 @@ def line_chunks(text: Column, long_words: int = LONG_WORDS, divisor: int = DIVIS
 
     A rolling hash over a line's hash and that of the line before it opens a chunk at one line
     in `divisor`. It sees only these two lines, so a passage is cut alike wherever it stands.
-    A line of `long_words` words or more is a chunk of its own. A chunk is countable, that is,
-    may be removed as a repeat, when it is such a line or has two or more lines that aren't blank.
+    A line of `long_words` words or more is a chunk of its own. Blank lines belong to the line
+    before them, and those at the start of a text to its first line. A chunk is countable, that
+    is, may be removed as a repeat by itself, when it is a long line or has two or more lines.
     """
 
     def starts(lines: Column) -> Column:
         def opens(i: Column) -> Column:
             before, here = F.element_at(lines, F.greatest(i - 1, F.lit(1))), F.element_at(lines, i)
             rolling = F.shiftrightunsigned(before["hash"], 1).bitwiseXOR(here["hash"])
-            return (i == 1) | (F.pmod(rolling, F.lit(divisor)) == 0) | here["long"] | before["long"]
+            return (i == 1) | (before["filled"] & ((F.pmod(rolling, F.lit(divisor)) == 0) | here["long"] | before["long"]))
 
         return F.filter(F.sequence(F.lit(1), F.size(lines)), opens)
 
     def described(line: Column) -> Column:
-        return F.struct(line.alias("text"), F.xxhash64(F.trim(line)).alias("hash"), (word_count(line) >= long_words).alias("long"))
+        bare = F.trim(line, F.lit(" \n"))
+        return F.struct(
+            line.alias("text"), F.xxhash64(bare).alias("hash"), (bare != "").alias("filled"), (word_count(line) >= long_words).alias("long")
+        )
 
     def cut(lines: Column, opening: Column) -> Column:
         def chunk(start: Column, k: Column) -> Column:
             after = F.coalesce(F.get(opening, k + 1), F.size(lines) + 1)
 
             def joined(part: Column) -> Column:
-                texts = F.transform(part, lambda x: x["text"])
-                filled = F.size(F.filter(texts, lambda x: F.trim(x) != ""))
-                return F.struct(F.array_join(texts, "\n").alias("text"), ((filled >= 2) | part[0]["long"]).alias("countable"))
+                several = F.size(F.filter(part, lambda x: x["filled"])) >= 2
+                countable = several | F.exists(part, lambda x: x["long"])
+                return F.struct(F.array_join(F.transform(part, lambda x: x["text"]), "\n").alias("text"), countable.alias("countable"))
 
             return let(F.slice(lines, start, after - start), joined)
 
         return F.transform(opening, chunk)
 
-    lines = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), described)
+    lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"\n(?= *[^ \n])"), described)
     return let(lines, lambda x: let(starts(x), lambda s: cut(x, s)))
 
 
+def _passages(chunks: Column) -> Column:
+    """What is looked for elsewhere to remove a chunk: an array of (place, start, digest).
+
+    A countable chunk is looked for by itself. Any other is a single short line, which may recur
+    by chance, so it is looked for together with the chunk before it and with the one after it.
+    `place` is the chunk to remove, `start` the first chunk of the text looked for.
+    """
+
+    def spans(chunk: Column, i: Column) -> Column:
+        def span(start: Column, text: Column) -> Column:
+            digest = F.unhex(F.sha2(F.trim(text, F.lit("\n")).cast("binary"), 256))
+            return F.struct(i.alias("place"), start.alias("start"), digest.alias("digest"))
+
+        before = F.concat(F.get(chunks, i - 1)["text"], F.lit("\n"), chunk["text"])
+        after = F.concat(chunk["text"], F.lit("\n"), F.get(chunks, i + 1)["text"])
+        return F.when(chunk["countable"], F.array(span(i, chunk["text"]))).otherwise(F.array(span(i - 1, before), span(i, after)))
+
+    return F.filter(F.flatten(F.transform(chunks, spans)), lambda x: x["digest"].isNotNull())
+
+
 def drop_repeated_passages(docs: DataFrame, long_words: int = LONG_WORDS, divisor: int = DIVISOR) -> DataFrame:
     """`docs` without the multi-line chunks, and the single lines of `long_words` words or more,
-    that an earlier document, or an earlier place in the same one, already holds.
+    that an earlier document, or an earlier place in the same one, already holds. A shorter
+    single line goes when it repeats together with the chunk before or after it, so nothing is
+    left of a document that repeats in full, unless it is one short line.
 
-    Chunk hashes are counted first. Only chunks whose hash repeats are then grouped by their
-    bytes, and of each group the occurrence with the smallest doc_id and place stays. Counts
-    and choices are pre-aggregated by each task, so a chunk in a third of all documents does
-    not gather in one place.
+    Hashes are counted first. Only passages whose hash repeats are then grouped by the SHA-256
+    of their bytes, blank lines around them aside, and of each group the occurrence with the
+    smallest doc_id and place stays. Counts and choices are pre-aggregated by each task, so a
+    chunk in a third of all documents does not gather in one place.
 
     Adds `removed_chunks`; n_chars, when present, follows the new text. Null text stays null and
     empty text empty. Rows repeated in full count as one document and are treated alike.
     All other columns are passed through.
     """
     key = F.xxhash64("doc_id", "text")
-    chunks = line_chunks(F.col("text"), long_words, divisor)
-    placed = docs.select(key.alias("key"), "doc_id", F.posexplode_outer(chunks).alias("place", "chunk")).where("chunk.countable")
-    hashed = placed.select("key", "doc_id", "place", F.col("chunk.text").alias("bytes"), F.xxhash64("chunk.text").alias("hash"))
+    passages = let(line_chunks(F.col("text"), long_words, divisor), _passages)
+    placed = docs.select(key.alias("key"), "doc_id", F.inline(passages))
+    hashed = placed.withColumn("hash", F.xxhash64("digest"))
     repeated = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
-    suspects = stored(hashed.join(repeated, "hash", "left_semi"), "line-dedup")
-    here = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "place")
-    first = suspects.groupBy("hash", "bytes").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = suspects.join(first, ["hash", "bytes"]).where(here != F.col("first"))
+    suspects = stored(hashed.join(repeated, "hash", "left_semi").drop("hash"), "line-dedup")
+    here = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", F.col("start").alias("place"))
+    first = suspects.groupBy("digest").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = suspects.join(first, "digest").where(here != F.col("first"))
     drops = later.groupBy("key").agg(F.collect_set("place").alias("places"))
 
     rows = docs.select(F.struct(*docs.columns).alias("doc"), key.alias("key")).join(drops, "key", "left")
