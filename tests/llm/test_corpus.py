@@ -156,6 +156,13 @@ def test_licenses(spark):
     assert all(re.search(licenses.STEMS, text) for known in licenses.SENTENCES.values() for text in known)
 
 
+def test_licence_lines_without_a_full_stop_before_them(spark):
+    rows = [(1, "A heading\nReleased under the MIT License\nand more text"), (2, "last words\nThis work is licensed under a Creative\nCommons "
+            "Attribution 4.0 International License."), (3, "text released under the MIT License\nand more")]
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ["MIT"], 2: ["CC-BY-4.0"], 3: []}
+
+
 def test_leaks_with_edits(spark):
     item = " ".join(prose(20, 20))
     edited = item[:30] + "#" + item[31:60] + item[61:]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradepulse.llm.corpus import documents, let
 
-# Known sentences: identifier -> the sentence as `sentences` normalises it.
+# Known sentences: identifier -> the sentence as `known_sentences` normalises it.
 SENTENCES = {
     "ApacheLic2": [
         "licensed under the apache license version 2.0",
@@ -109,18 +111,25 @@ RULES = [
 STEMS = "licen[cs]e|copyright|permission|redistribut"
 
 
-def sentences(text: Column) -> Column:
-    """The sentences of a text in order, as lower-case words with "license" for "licence".
+# A known sentence, the longest at its place, between two ends of sentences or lines.
+_ALL = sorted((text for texts in SENTENCES.values() for text in texts), key=len, reverse=True)
+_KNOWN = "|".join(r"[ \n]+".join(map(re.escape, text.split())) for text in _ALL)
+_STATED = rf"(?:^|(?<=[\u0001\n])) *({_KNOWN})(?= *(?:$|[\u0001\n]))"
+
+
+def known_sentences(text: Column) -> Column:
+    """The known sentences of a text in order, as lower-case words with "license" for "licence".
 
     Comment marks at line starts, quotation marks, brackets and commas go, and so do lines that
     begin with a copyright statement. A sentence ends at . ! ? ; or : before white space and at
-    a blank line; other line breaks are spaces, as notices are often wrapped.
+    a blank line. It may also begin or end at any other line break, as a licence line often has
+    no full stop before it, or run across line breaks, as notices are often wrapped.
     """
     plain = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
     bare = F.regexp_replace(plain, r"(?m)^[ \t]*(?://+|#+|/?\*+/?|--+|;+)[ \t]*", "")
     ended = F.regexp_replace(bare, r"(?m)[.!?;:]+(?=\s|$)|^\s*$|^(?:copyright|\(c\)|©).*$", "\u0001")
-    words = F.regexp_replace(ended, r"[^\p{L}\p{N}./:\u0001-]+", " ")
-    return F.transform(F.split(words, "\u0001"), lambda x: F.trim(x))
+    words = F.regexp_replace(ended, r"[^\p{L}\p{N}./:\u0001\n-]+", " ")
+    return F.transform(F.regexp_extract_all(words, F.lit(_STATED), F.lit(1)), lambda x: F.regexp_replace(x, r"[ \n]+", " "))
 
 
 def _match_rules(found: Column) -> Column:
@@ -142,8 +151,7 @@ def _match_rules(found: Column) -> Column:
 def find_licenses(docs: DataFrame) -> DataFrame:
     """The licences that each document states.
 
-    Normalised sentences are looked up among the known licence sentences, and the identifiers
-    found are matched, in text order, against the ordered rules. The table of sentences is part
+    Known licence sentences are searched for in the normalised text, and the identifiers found are matched, in text order, against the ordered rules. The table of sentences is part
     of the code, so each row is judged where it is read: nothing is shuffled.
 
     Null or empty text states none. Rows are independent, so repeated ones get equal results.
@@ -151,7 +159,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     unexplained_ids, licence sentences that no rule accounts for.
     """
     known = F.create_map(*(F.lit(x) for name, texts in SENTENCES.items() for text in texts for x in (text, name)))
-    ids = F.filter(F.transform(sentences(F.col("text")), lambda x: F.try_element_at(known, x)), lambda x: x.isNotNull())
+    ids = F.transform(known_sentences(F.col("text")), lambda x: F.element_at(known, x))
     none = F.array().cast("array<string>")
     found = docs.select("doc_id", F.when(F.lower("text").rlike(STEMS), ids).otherwise(none).alias("sentence_ids"))
     judged = found.withColumn("match", F.when(F.size("sentence_ids") > 0, _match_rules(F.col("sentence_ids"))))
