@@ -219,6 +219,18 @@ def test_pseudonyms_turn_back():
     assert pseudonyms.pseudonymise("order 4111111111111112 of 31/31/2024", key)[1] == 0
 
 
+def test_secrets_in_capitals_and_cards_before_other_digits():
+    # Made-up secrets and well-known test card numbers.
+    key = b"k" * 32
+    for text, hidden in (
+        ("TOKEN = Zx81Kq02Lm", "Zx81Kq02Lm"), ("Api_Key: Zx81Kq02Lm", "Zx81Kq02Lm"), ("4111 1111 1111 1111 123", "4111 1111 1111 1111"),
+        ("4111 1111 1111 1111 12/26", "4111 1111 1111 1111"), ("3782 822463 10005 1234", "3782 822463 10005"),
+        *((f"4111111111111111 {code}", "4111111111111111") for code in range(100, 200)),
+    ):
+        changed, count = pseudonyms.pseudonymise(text, key)
+        assert count == 1 and hidden not in changed and pseudonyms.pseudonymise(changed, key, back=True)[0] == text
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     table = corpus.documents(spark, f"{data_dir}/sf0.01")
     got = languages.identify_languages(table, table.where(~languages.held_out()), rows_per_language=150)

@@ -17,9 +17,11 @@ from tradepulse.llm.corpus import documents
 KEY_SETTING = "spark.tradepulse.pseudonymKey"
 DEFAULT_KEY = "set spark.tradepulse.pseudonymKey to a secret"
 ROUNDS = 8
+# The shortest card number.
+CARD_DIGITS = 13
 
 _PATTERNS = {
-    "secret": r"\b(?:password|passwd|pwd|token|secret|api[_-]?key)\s*[=:]\s*[\"']?(?P<secret_value>[A-Za-z0-9+/_-]{8,})",
+    "secret": r"\b(?i:password|passwd|pwd|token|secret|api[_-]?key)\s*[=:]\s*[\"']?(?P<secret_value>[A-Za-z0-9+/_-]{8,})",
     "cloud_key": r"\bAKIA(?P<cloud_key_value>[A-Z0-9]{16})\b",
     "email": r"(?<![\w.+-])(?P<email_value>[A-Za-z0-9][\w.+-]*)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
@@ -103,11 +105,23 @@ def _refill(shape: str, characters: str) -> str:
 
 
 def _card(text: str, key: bytes, back: bool) -> str | None:
-    digits = re.sub(r"\D", "", text)
-    if int(digits[-1]) != _luhn(digits[:-1]):
-        return None
-    body = _permute_text(digits[:-1], "card", key, back)
-    return _refill(text, body + str(_luhn(body)))
+    """A security code or expiry date may follow the card number, so when all digits together
+    fail the check, shorter parts that end at a separator are tried, the longest first."""
+    def checks(digits: str) -> bool:
+        return int(digits[-1]) == _luhn(digits[:-1])
+
+    longer = []
+    for end in [len(text), *(m.start() for m in reversed([*re.finditer("[ -]", text)]))]:
+        digits = re.sub(r"\D", "", text[:end])
+        if len(digits) < CARD_DIGITS:
+            break
+        if checks(digits):
+            rests = [x[len(digits):] for x in longer]
+            # The longer parts must fail with the new number too, so that it is read alike again.
+            body = _permute_text(digits[:-1], "card", key, back, lambda x: not any(checks(x + str(_luhn(x)) + rest) for rest in rests))
+            return _refill(text[:end], body + str(_luhn(body))) + text[end:]
+        longer.append(digits)
+    return None
 
 
 def _iban(text: str, key: bytes, back: bool) -> str | None:
@@ -190,7 +204,8 @@ def pseudonymise_documents(docs: DataFrame, key: str) -> DataFrame:
     and access keys are permuted within their format under `key`: a card number becomes
     another valid one, a date another date. Equal values get equal pseudonyms in all documents,
     whatever separators they are written with, so records stay linked; who has the key can turn
-    them back. Numbers that fail their check are left alone.
+    them back. Only a card number with more digits right after it may get another pseudonym than
+    it has elsewhere. Numbers that fail their check are left alone.
 
     Null text stays null with 0 replaced. Rows are independent. A column `replaced` of the
     input is overwritten, and n_chars is not touched, since no length changes but that of IP
