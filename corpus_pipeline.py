@@ -13,6 +13,11 @@ from tradepulse.llm.mixing import mix_sources
 from tradepulse.llm.near_dups import near_duplicates
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """`docs` stored with a unique number for each row, `row`: a doc_id may be null or repeated."""
+    return stored(docs.withColumn("row", F.monotonically_increasing_id()), "corpus-pipeline")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a letter to tell a language by."""
     labelled = documents(spark, sf_dir).where(~held_out())
@@ -25,9 +30,11 @@ def drop_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each near-duplicate group, the one with the smallest doc_id."""
-    gone = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each near-duplicate group, one with the smallest doc_id; null comes last."""
+    rows = numbered(docs)
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row").alias("doc_id")
+    gone = near_duplicates(rows.select(name, "text")).where("doc_id.row != component_id.row").select("doc_id.row")
+    return rows.join(gone, "row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +44,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """How many copies of each document the training mix takes, with the documents taken."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies", "taken", "target")
-    return docs.join(copies, "doc_id")
+    rows = numbered(docs)
+    copies = mix_sources(rows, keep=("row",)).where("copies > 0").select("row", "copies", "taken", "target")
+    return rows.join(copies, "row").drop("row")
 
 
 STAGES = [

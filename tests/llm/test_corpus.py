@@ -13,6 +13,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tradepulse.llm import (
     chat, components, corpus, decontamination, exact_dedup, languages, licenses, line_dedup, main_text, mixing, near_dups,
     page_layouts, pseudonyms,
@@ -206,6 +207,17 @@ def test_mix_meets_its_targets(spark):
     assert {tuple(r) for r in mixing.mix_sources(df).collect()} == {tuple(r) for r in got}
 
 
+def test_stages_with_null_and_repeated_doc_ids(spark):
+    one, two, three = (" ".join(prose(700 + i, 60)) for i in range(3))
+    rows = [(1, one, "a"), (1, one, "a"), (1, two, "a"), (None, three, "a"), (None, three, "a"), (None, one, "a"), (2, two, "a")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_near_duplicate(spark, table, "")
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(1, one), (1, two), (None, three)])
+    mixed = corpus_pipeline.mix_by_weight(spark, table, "").collect()
+    assert {r.doc_id for r in mixed} == {1, 2, None} and len(mixed) <= len(rows)
+    assert abs(sum(r.taken for r in mixed) - mixed[0].target) <= 30
+
+
 def test_pseudonyms_turn_back():
     key = b"k" * 32
     for text in [

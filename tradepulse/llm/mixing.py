@@ -87,7 +87,8 @@ def _whole_copies(tilt: Column, most: int) -> Column:
 
 
 def mix_sources(
-    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: int = MAX_COPIES, steps: int = STEPS
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: int = MAX_COPIES, steps: int = STEPS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """How often each document enters a mix in which every source gives its target of words.
 
@@ -99,12 +100,13 @@ def mix_sources(
     possible, in the order of a hash of doc_id, so a rerun takes the same ones.
 
     Null text has size 0 and is never taken; a null source is a source of its own. Repeated
-    rows are separate documents. Other columns are ignored.
+    rows are separate documents. Other columns are ignored, but for those in `keep`.
 
-    Returns doc_id, source, size, source_size, target, taken (words, copies counted), copies.
+    Returns doc_id, source, size, source_size, target, taken (words, copies counted), copies, and
+    the columns in `keep`.
     """
     spread = docs.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(SALTS)).alias("salt")
+        "doc_id", "source", word_count(F.col("text")).alias("size"), F.pmod(F.xxhash64("doc_id", "text"), F.lit(SALTS)).alias("salt"), *keep
     )
     sized = stored(spread, "mixing")
     shares = sized.groupBy("source", "size", "salt").agg(F.count(F.lit(1)).alias("members"))
@@ -137,10 +139,13 @@ def mix_sources(
     chosen = ranked.join(dealt.alias("p"), F.expr("d.source <=> p.source AND d.size = p.size AND d.salt = p.salt"), "left")
     number = F.coalesce(F.expr("p.part div p.members + if(d.place <= p.part % p.members, 1, 0)"), F.lit(0).cast("long"))
     return (
-        chosen.select("d.doc_id", "d.source", "d.size", number.alias("copies"))
+        chosen.select("d.doc_id", "d.source", "d.size", number.alias("copies"), *(F.col(f"d.{c}") for c in keep))
         .alias("x")
         .join(plan.alias("t"), F.expr("x.source <=> t.source"))
-        .select("x.doc_id", "x.source", "x.size", "t.source_size", "t.target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+        .select(
+            "x.doc_id", "x.source", "x.size", "t.source_size", "t.target", (F.col("size") * F.col("copies")).alias("taken"), "copies",
+            *(F.col(f"x.{c}") for c in keep),
+        )
     )
 
 
