@@ -250,6 +250,25 @@ def test_languages_on_held_out_documents(spark, data_dir):
     assert right > 0.97
 
 
+def test_languages_of_short_and_unspaced_texts(spark):
+    # Made-up languages: one with short texts only, one without spaces, one with long texts.
+    rng = random.Random(5)
+
+    def letters(alphabet: str, n: int) -> str:
+        return "".join(rng.choices(alphabet, k=n))
+
+    def text(lang: str) -> str:
+        if lang == "unspaced":
+            return letters("abcdefgh", 300)
+        return " ".join(letters("ijklmnop" if lang == "short" else "qrstuvwx", 5) for _ in range(6 if lang == "short" else 80))
+
+    labelled = spark.createDataFrame([(text(lang), lang) for lang in ("short", "unspaced", "long") for _ in range(40)], "text string, lang string")
+    rows = [(text(lang), lang) for lang in ("short", "unspaced", "long") for _ in range(5)]
+    rows.append((letters("qrstuvwx", 20) + letters("abcdefgh", 200), "unspaced"))
+    got = languages.identify_languages(spark.createDataFrame(rows, "text string, lang string"), labelled)
+    assert got.where("lang != lang_pred").count() == 0
+
+
 def test_languages_of_odd_texts(spark, docs):
     got = {r.doc_id: r for r in languages.identify_languages(docs, docs.where("doc_id < 0")).collect()}
     assert all(r.lang_pred == "und" and r.score == 0 for r in got.values())

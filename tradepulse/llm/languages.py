@@ -50,10 +50,11 @@ def word_features(words: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1).astype(np.int32)
 
 
-def posteriors(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def posteriors(scores: np.ndarray, moves: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over chains: each word's label probabilities, and expected moves.
 
     `scores` has (chain, word, label) and `moves` the scores of one label after another.
+    `filled` is false for the padding after a chain's last word, which has no influence.
     """
     chains, steps, labels = scores.shape
     local = np.exp(scores - scores.max(axis=2, keepdims=True))
@@ -65,42 +66,46 @@ def posteriors(scores: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.nd
         forward[:, t] = now / now.sum(axis=1, keepdims=True)
     for t in range(steps - 2, -1, -1):
         now = (backward[:, t + 1] * local[:, t + 1]) @ step.T
-        backward[:, t] = now / now.sum(axis=1, keepdims=True)
+        backward[:, t] = np.where(filled[:, t + 1, None], now / now.sum(axis=1, keepdims=True), 1.0)
     each = forward * backward
     each /= each.sum(axis=2, keepdims=True)
     pairs = forward[:, :-1, :, None] * step * (local[:, 1:] * backward[:, 1:])[:, :, None, :]
     pairs /= np.maximum(pairs.sum(axis=(2, 3), keepdims=True), 1e-300)
-    return each, pairs.sum(axis=(0, 1))
+    return each, pairs[filled[:, 1:]].sum(axis=0)
 
 
 def train(spans: list[tuple[str, list[str]]], rounds: int = 4, seed: int = 7) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Labels, feature weights and transition scores learnt from spans of (language, words).
+    """Labels, feature weights and transition scores learnt from spans of (language, words), of
+    up to `SPAN_WORDS` words each.
 
     Half of the training chains are code-switched: they join parts of two spans, mostly of
     different languages, so that transitions are learnt too. Gradients are the difference
     between observed and expected features, taken with AdaGrad steps.
     """
     rng = np.random.default_rng(seed)
-    labels = sorted({lang for lang, _ in spans})
-    spans = [(labels.index(lang), words) for lang, words in spans if len(words) == SPAN_WORDS]
+    labels = sorted({lang for lang, words in spans if words})
+    spans = [(labels.index(lang), words) for lang, words in spans if words]
     weights, moves = np.zeros((BUCKETS, len(labels)), np.float32), np.zeros((len(labels), len(labels)))
     if len(labels) < 2 or not spans:
         return labels, weights, moves
     known = {w: i for i, w in enumerate({w for _, words in spans for w in words})}
-    features = word_features(np.array(list(known)))
-    data = np.array([[known[w] for w in words] for _, words in spans])
+    # Shorter spans are padded with a word without features.
+    features = np.pad(word_features(np.array(list(known))), ((0, 1), (0, 0)))
+    data = np.array([[known[w] for w in words] + [len(known)] * (SPAN_WORDS - len(words)) for _, words in spans])
+    length = np.array([len(words) for _, words in spans])
     langs = np.array([lang for lang, _ in spans])
     past, past_moves = np.full_like(weights, 1e-2), np.full_like(moves, 1.0)
     for _ in range(rounds):
         order, other = rng.permutation(len(data)), rng.permutation(len(data))
         for start in range(0, len(data), 64):
             a, b = order[start:start + 64], other[start:start + 64]
-            cut = np.where(rng.random(len(a)) < 0.5, rng.integers(4, SPAN_WORDS - 4, len(a)), SPAN_WORDS)
+            cut = np.where(rng.random(len(a)) < 0.5, np.minimum(rng.integers(4, SPAN_WORDS - 4, len(a)), length[a]), SPAN_WORDS)
             first = np.arange(SPAN_WORDS) < cut[:, None]
             words, truth = np.where(first, data[a], data[b]), np.where(first, langs[a][:, None], langs[b][:, None])
             used = features[words]
-            each, pairs = posteriors(weights[used].sum(axis=2, dtype=np.float64), moves)
-            wrong = np.eye(len(labels))[truth] - each
+            filled = words < len(known)
+            each, pairs = posteriors(weights[used].sum(axis=2, dtype=np.float64), moves, filled)
+            wrong = (np.eye(len(labels))[truth] - each) * filled[..., None]
             flat = used.reshape(-1)
             rows, where = np.unique(flat, return_inverse=True)
             spread = np.repeat(wrong.reshape(-1, len(labels)), used.shape[2], axis=0)
@@ -109,7 +114,7 @@ def train(spans: list[tuple[str, list[str]]], rounds: int = 4, seed: int = 7) ->
             past[rows] += step**2
             weights[rows] += 0.2 * step / np.sqrt(past[rows])
             seen = np.zeros_like(moves)
-            np.add.at(seen, (truth[:, :-1], truth[:, 1:]), 1)
+            np.add.at(seen, (truth[:, :-1][filled[:, 1:]], truth[:, 1:][filled[:, 1:]]), 1)
             past_moves += (seen - pairs) ** 2
             moves += 0.2 * (seen - pairs) / np.sqrt(past_moves)
     return labels, weights, moves
@@ -117,21 +122,20 @@ def train(spans: list[tuple[str, list[str]]], rounds: int = 4, seed: int = 7) ->
 
 def training_spans(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> list[tuple[str, list[str]]]:
     """Word spans of up to `rows_per_language` labelled rows of each language, chosen by a hash
-    of their text; each row gives up to three spans of 32 words from across its text."""
+    of their text; each row gives up to three spans of 32 words from across its text, or all of
+    a shorter one. Runs of over `WIDTH` letters are cut into consecutive words."""
     chosen = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
     rows = (
         labelled.where("lang is not null and text is not null").select("lang", "text")
         .withColumn("place", F.row_number().over(chosen)).where(F.col("place") <= rows_per_language)
     )
-    words = rows.select("lang", F.split(F.lower("text"), BLANKS).alias("words"))
+    letters = F.regexp_replace(F.lower("text"), r"[^\p{L}\x20\x09-\x0D]+", "")
+    short = F.regexp_replace(letters, rf"(\p{{L}}{{{WIDTH}}})(?=\p{{L}})", "$1 ")
+    words = rows.select("lang", F.filter(F.split(short, BLANKS), lambda w: w != "").alias("words"))
     starts = [F.floor(F.greatest(F.size("words") - SPAN_WORDS, F.lit(0)) * k / SPANS_PER_ROW).cast("int") + 1 for k in range(SPANS_PER_ROW)]
     spans = words.select("lang", F.explode(F.array_distinct(F.array(*starts))).alias("start"), "words")
-    cut = spans.select("lang", F.transform(F.slice("words", F.col("start"), SPAN_WORDS), lambda w: F.substring(w, 1, 2 * WIDTH)).alias("words"))
-    return sorted((r["lang"], [_letters(w) for w in r["words"]]) for r in cut.collect())
-
-
-def _letters(word: str) -> str:
-    return "".join(c for c in word if c.isalpha())
+    cut = spans.select("lang", F.slice("words", F.col("start"), SPAN_WORDS).alias("words"))
+    return sorted((r["lang"], r["words"]) for r in cut.collect())
 
 
 class _Tagger:
@@ -145,14 +149,19 @@ class _Tagger:
         totals = np.zeros((len(texts), len(self.labels) + 1))
         if not len(coded):
             return totals[:, 1:]
-        bare = pc.utf8_slice_codeunits(pc.replace_substring_regex(coded.dictionary, r"[^\p{L}]+", ""), 0, WIDTH)
-        bare = bare.to_numpy(zero_copy_only=False).astype(f"U{WIDTH}")
+        letters = pc.replace_substring_regex(coded.dictionary, r"[^\p{L}]+", "")
+        # Runs of over `WIDTH` letters become consecutive words.
+        parts = pc.split_pattern(pc.replace_substring_regex(letters, rf"(\p{{L}}{{{WIDTH}}})", r"\1 "), " ")
+        bare = pc.list_flatten(parts).to_numpy(zero_copy_only=False).astype(f"U{WIDTH}")
         scores = np.concatenate([
             self.weights[word_features(bare[k:k + 20_000])].sum(axis=1, dtype=np.float32) for k in range(0, len(bare), 20_000)
         ])
-        words = coded.indices.to_numpy()
-        filled = (np.char.str_len(bare) > 0)[words]
-        words, owner = words[filled], owner[filled]
+        runs, sizes = coded.indices.to_numpy(), pc.list_value_length(parts).to_numpy()
+        many = sizes[runs]
+        words = np.repeat((np.cumsum(sizes) - sizes)[runs] - (np.cumsum(many) - many), many) + np.arange(many.sum())
+        owner = np.repeat(owner, many)
+        lettered = (np.char.str_len(bare) > 0)[words]
+        words, owner = words[lettered], owner[lettered]
         # Chains of up to 64 words; the last one of a text is padded with words of score 0.
         place = np.arange(len(owner)) - np.searchsorted(owner, owner)
         opens = place % CHAIN_WORDS == 0
@@ -163,7 +172,9 @@ class _Tagger:
             grid = np.zeros((chain[high - 1] - k + 1, CHAIN_WORDS, len(self.labels)))
             at = (chain[low:high] - k, place[low:high] % CHAIN_WORDS)
             grid[at] = scores[words[low:high]]
-            each, _ = posteriors(grid, self.moves)
+            filled = np.zeros(grid.shape[:2], bool)
+            filled[at] = True
+            each, _ = posteriors(grid, self.moves, filled)
             for label in range(len(self.labels)):
                 totals[:, label + 1] += np.bincount(owner[low:high], each[..., label][at], len(texts))
             totals[:, 0] += np.bincount(owner[low:high], minlength=len(texts))
