@@ -19,7 +19,7 @@ from tradepulse.llm.corpus import documents, stored
 from tradepulse.llm.shingles import mix, text_bytes, word_hashes
 
 ORDER = 2
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 PARTITION_TOKENS = 2_000_000
 TRUSTED = 6  # counts from here on are not discounted
 
