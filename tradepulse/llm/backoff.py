@@ -41,17 +41,30 @@ def _runs(values: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(cuts[:-1], cuts[1:]))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, their lowest bytes first, then the next ones: small numbers compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents: texts as places in the block's list of distinct word hashes."""
+    """Blocks of documents: texts as places in the block's list of distinct word hashes, most frequent first."""
     for batch in batches:
         sizes = [len(data) for data in text_bytes(batch.column("text"))]
         for start, end in _runs(np.cumsum(sizes) // BLOCK_BYTES):
             part = batch.slice(start, end - start)
             texts = [np.append(word_hashes(data), _END) for data in text_bytes(part.column("text"))]
-            words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
+            words, tokens, often = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
+            order = np.argsort(-often, kind="stable")
+            rank = np.empty_like(order)
+            rank[order] = np.arange(len(order))
             lengths = np.array([len(text) for text in texts], np.int32)
             columns = {c: pa.ListArray.from_arrays([0, len(part)], part.column(c)) for c in ("doc_id", "learnt")}
-            columns |= _lists({"lengths": [lengths], "words": [words.view(np.int64)], "tokens": [tokens.astype(np.int32)]})
+            columns |= _lists({"lengths": [lengths], "words": [words[order].view(np.int64)]})
+            columns["tokens"] = pa.array([_packed(rank[tokens])])
             yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -59,9 +72,9 @@ class _Block:
     """The n-grams of one block of documents."""
 
     def __init__(self, row: pa.Table):
-        self.lengths, tokens = (row.column(c).combine_chunks().values.to_numpy() for c in ("lengths", "tokens"))
+        self.lengths, words = (row.column(c).combine_chunks().values.to_numpy() for c in ("lengths", "words"))
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.words = row.column("words").combine_chunks().values.to_numpy().view(np.uint64)[tokens]
+        self.words = words.view(np.uint64)[_unpacked(row.column("tokens")[0].as_py())]
         self.learnt = np.repeat(row.column("learnt").combine_chunks().values.to_numpy(zero_copy_only=False), self.lengths)
 
     def keys(self, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -193,10 +206,10 @@ def backoff_scores(docs: DataFrame, learnt: Column, order: int = ORDER) -> DataF
     """
     rows = docs.select("doc_id", F.coalesce(learnt, F.lit(False)).alias("learnt"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id array<{id_type}>, learnt array<boolean>, lengths array<int>, words array<long>, tokens array<int>"
+    schema = f"doc_id array<{id_type}>, learnt array<boolean>, lengths array<int>, words array<long>, tokens binary"
     blocks = stored(rows.mapInArrow(_read_blocks, schema).withColumn("block", F.monotonically_increasing_id()), "backoff")
-    tokens = blocks.agg(F.sum(F.size("tokens"))).first()[0] or 0
-    parts = tokens // PARTITION_TOKENS + 1
+    tokens = blocks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
+    parts = int(tokens // PARTITION_TOKENS) + 1
 
     answers, profiles = [], []
     for k in range(1, order + 1):
