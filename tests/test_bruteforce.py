@@ -209,7 +209,7 @@ def test_inferred_scan_reads_object_lines(spark, tmp_path):
     rows = sorted((tuple(r) for r in df.collect()), key=str)
     assert set(df.columns) == {"a", "n", "o"}
     assert ("z", "2.5", None) in [(r[0], str(r[1]), r[2]) for r in rows]
-    assert sum(1 for r in rows if all(v is None for v in r)) == 2
+    assert len(rows) == 3  # the broken line and the array give none
 
 
 def test_consistency_check_of_a_replayed_table_matches(spark, data_dir):

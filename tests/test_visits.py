@@ -113,7 +113,7 @@ def test_related_trades(events, table, piece_trades):
     single = Counter(t for trades in wanted.values() for t in trades)
     both = Counter(pair for trades in wanted.values() for pair in itertools.combinations(sorted(trades), 2))
     expected = {(a, b): (single[a], single[b], n, pytest.approx(n * len(wanted) / single[a] / single[b])) for (a, b), n in both.items()}
-    assert len(wanted["crawler"]) > 40
+    assert len(wanted["crawler"]) > 5 * 4  # several pieces of four
     assert {(r[0], r[1]): tuple(r)[2:] for r in related_trades(cleanse(table), piece_trades).collect()} == expected
 
 

@@ -110,7 +110,7 @@ def snapshot_consistency_check_job(spark: SparkSession, tables_dir: str) -> Data
 
 def crawler_accounts(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Accounts holding at least `min_share` of all events, with their events, active hours
-    (distinct readable event hours), events per active hour and share: the automated
+    (distinct readable event hours), events per active hour (null without one) and share: the automated
     accounts to keep out of demand reports. Per-account counting is a partial aggregate, so
     the heaviest account never lands on one task as raw rows."""
     timed = times.with_event_seconds(events.select(F.col("user.id").alias("user_id"), "timestamp"))
@@ -126,7 +126,7 @@ def crawler_accounts(events: DataFrame, min_share: float = 0.01) -> DataFrame:
     return (
         per_user.withColumn("share_of_events", F.col("events") / total)
         .where(F.col("share_of_events") >= min_share)
-        .withColumn("events_per_active_hour", F.col("events") / F.col("active_hours"))
+        .withColumn("events_per_active_hour", F.try_divide("events", "active_hours"))
         .select("user_id", "events", "active_hours", "events_per_active_hour", "share_of_events")
     )
 

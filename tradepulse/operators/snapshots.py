@@ -192,9 +192,9 @@ def replay_snapshots(cleansed: DataFrame, first_ds: str | Column, last_ds: str |
     with partial aggregation), links each batch winner to the next batch holding its month
     (a window over one row per batch and month), and expands it over the run dates it
     stays current. The result equals replaying the merge day by day from an empty table,
-    without one job per day.
+    without one job per day. Files not named after a day belong to no batch.
     """
-    batch_day = F.to_date(F.regexp_extract(F.col("source_file"), r"^events_(\d{8})\.jsonl$", 1), "yyyyMMdd")
+    batch_day = F.try_to_date(F.regexp_extract(F.col("source_file"), r"^events_(\d{8})\.jsonl$", 1), "yyyyMMdd")
     lo = F.to_date(F.lit(first_ds) if isinstance(first_ds, str) else first_ds, "yyyyMMdd")
     hi = F.to_date(F.lit(last_ds) if isinstance(last_ds, str) else last_ds, "yyyyMMdd")
     searches = search_events(

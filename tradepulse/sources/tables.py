@@ -74,8 +74,9 @@ def event_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of JSON Lines files: line."""
-    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+    """The lines of text files with the file each stands in: source_file, line. A line ends with
+    LF, CR or CR LF; blank lines count."""
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = EVENT_SCHEMA) -> DataFrame:
@@ -119,7 +120,8 @@ def _struct_type_text(variant_schema: str) -> str:
     # members seen with conflicting types as VARIANT; conflicts widen to text, as in Spark's
     # own JSON inference.
     text = variant_schema.replace("OBJECT<", "STRUCT<")
-    return re.sub(r"\b(VOID|VARIANT)\b", "STRING", text)
+    # A member may itself have one of these names, which is then followed by a colon.
+    return re.sub(r"\b(VOID|VARIANT)\b(?!`?:)", "STRING", text)
 
 
 def infer_json_lines(spark: SparkSession, lines: DataFrame, text_col: str = "line") -> DataFrame:
@@ -127,7 +129,7 @@ def infer_json_lines(spark: SparkSession, lines: DataFrame, text_col: str = "lin
 
     Lines are parsed strictly (see `functions.jsonvalues`), the schemas of all objects are
     merged by one aggregate on the executors, and the merged schema (one short string) is
-    applied to every line. A line that is not a JSON object gives a row of nulls.
+    applied to each of them. A line that is not a JSON object gives no row.
     """
     from tradepulse.functions.jsonvalues import enable_last_duplicate_key_wins, json_type, with_json_value
 
@@ -138,5 +140,4 @@ def infer_json_lines(spark: SparkSession, lines: DataFrame, text_col: str = "lin
     if merged is None:
         return lines.select(text_col).limit(0)
     struct_text = _struct_type_text(merged)
-    typed = F.when(json_type(F.col("_doc")) == "object", F.try_variant_get(F.col("_doc"), "$", struct_text))
-    return parsed.select(typed.alias("_row")).select("_row.*")
+    return objects.select(F.try_variant_get(F.col("_doc"), "$", struct_text).alias("_row")).select("_row.*")
