@@ -100,6 +100,23 @@ def test_a_family_of_many_pieces_keeps_all_links(spark, monkeypatch):
     assert {tuple(r) for r in got} == brute_components(rows)
 
 
+def test_links_outside_the_core_of_a_family(spark, monkeypatch):
+    monkeypatch.setattr(near_dups, "PIECE", 8)
+    rng, base, texts = random.Random(6), prose(9, 100), []
+    for i in range(60):
+        changed = base[:rng.choice([100, 100, 92, 85])]
+        for k in rng.sample(range(80), rng.choice([0, 1, 4, 5, 9])):
+            changed[k] = f"new{i}"
+        texts.append(changed)
+        if i % 6 == 0:
+            texts.append([*changed[:-2], "other", "end"])
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    expected = brute_components(rows)
+    assert 3 < len({c for _, _, c in expected}) < len(rows) - 20
+    got = near_dups.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in got} == expected
+
+
 def test_components_of_a_long_chain(spark):
     chain = list(range(40))
     random.Random(1).shuffle(chain)

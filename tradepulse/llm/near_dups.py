@@ -134,6 +134,30 @@ def _link_piece(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
+def _distinct_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each token of a batch of sets once, with one of the sets and in how many it is."""
+    for batch in batches:
+        sets = [np.frombuffer(x.as_py(), np.uint64) for x in batch.column("tokens")]
+        if sets:
+            tokens, first, n = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            owner = np.repeat(batch.column("set_id").to_numpy(), [len(x) for x in sets])[first]
+            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(owner), pa.array(n)], ["token", "set_id", "n"])
+
+
+def _reach(sets: DataFrame) -> DataFrame:
+    """How large a set can be that is similar to each of `sets`: set_id, size, reach.
+
+    Tokens that no other set has can't be shared. Sets of sizes n and m with a similarity of 80%
+    share at least 80/180 of n + m, so with c tokens to share, m is at most 2.25 c - n.
+    """
+    owned = sets.mapInArrow(_distinct_tokens, "token long, set_id long, n long")
+    single = owned.groupBy("token").agg(F.sum("n").alias("n"), F.min("set_id").alias("set_id")).where("n = 1")
+    alone = single.groupBy("set_id").agg(F.count(F.lit(1)).alias("alone"))
+    size = F.octet_length("tokens") / 8
+    shared = size - F.coalesce("alone", F.lit(0))
+    return sets.join(alone, "set_id", "left").select("set_id", size.alias("size"), (shared * (100 + PERCENT) / PERCENT - size).alias("reach"))
+
+
 def _similar_sets(described: DataFrame, docs: DataFrame) -> DataFrame:
     """Links between different sets that join up all similar ones: a, b."""
     one = described.where("n_shingles > 0").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
@@ -146,7 +170,8 @@ def _similar_sets(described: DataFrame, docs: DataFrame) -> DataFrame:
     tokens = stored(texts.mapInArrow(_tokens, "set_id long, tokens binary"), "near-dups")
 
     counts = near.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / PIECE).alias("pieces"))
-    placed = near.join(counts, "leader").withColumn("piece", F.pmod(F.xxhash64("set_id"), F.col("pieces")))
+    # Pieces are dealt anew for each leader, so that sets which meet in one join up those of another.
+    placed = near.join(counts, "leader").withColumn("piece", F.pmod(F.xxhash64("set_id", "leader"), F.col("pieces")))
     links = "a long, b long"
 
     # First every piece of a neighbourhood, with the leader among them.
@@ -154,19 +179,26 @@ def _similar_sets(described: DataFrame, docs: DataFrame) -> DataFrame:
     inner = placed.select("leader", "set_id", "piece").union(lead).distinct().withColumns({"query": F.lit(True), "member": F.lit(True)})
     within = stored(inner.join(tokens, "set_id").groupBy("leader", "piece").applyInArrow(_link_piece, links), "near-dups")
 
-    # Then, across pieces, the sets that aren't joined to their leader yet.
+    # Then, across pieces, the sets outside the largest component of their neighbourhood, unless
+    # they hold too much of their own to be similar to any set there.
     wide = placed.where("pieces > 1")
-    roots = connected_components(within)
-    own = wide.join(roots.toDF("set_id", "root"), "set_id", "left").join(roots.toDF("leader", "leader_root"), "leader", "left")
-    joined = F.coalesce("root", "set_id") == F.coalesce("leader_root", "leader")
-    loose = own.where(~joined).select("leader", "set_id", "piece", "pieces")
-    blocks = loose.select("leader", "piece").distinct()
-    asked = loose.select("leader", "set_id", F.col("piece").alias("from"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
-    others = wide.select("leader", "set_id", "piece").join(blocks.withColumnRenamed("piece", "from"), "leader")
-    sides = asked.withColumns({"query": F.lit(True), "member": F.lit(False)}).unionByName(
-        others.withColumns({"query": F.lit(False), "member": F.lit(True)})
-    ).where("`from` != piece")
-    across = sides.join(tokens, "set_id").groupBy("leader", "from", "piece").applyInArrow(_link_piece, links)
+    measured = _reach(wide.select("set_id").distinct().join(tokens, "set_id"))
+    roots = connected_components(within).toDF("set_id", "root")
+    own = stored(wide.join(measured, "set_id").join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "near-dups")
+    parts = own.groupBy("leader", "root").agg(F.count(F.lit(1)).alias("n"), F.min("size").alias("smallest"))
+    largest = parts.groupBy("leader").agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.min("smallest").alias("smallest"))
+    can_link = F.col("reach") >= F.greatest("smallest", F.col("size") * PERCENT / 100)
+    loose = stored(own.join(largest, "leader").where((F.col("root") != F.col("largest")) & can_link).select("leader", "set_id", "pieces"), "near-dups")
+    blocks = loose.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / PIECE).alias("blocks"))
+    asked = loose.join(blocks, "leader").select(
+        "leader", F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block"), F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"), "set_id",
+        F.lit(True).alias("query"), F.lit(False).alias("member"),
+    )
+    others = wide.join(blocks, "leader").select(
+        "leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "piece", "set_id", F.lit(False).alias("query"), F.lit(True).alias("member")
+    )
+    sides = asked.union(others).groupBy("leader", "block", "piece", "set_id").agg(F.max("query").alias("query"), F.max("member").alias("member"))
+    across = sides.join(tokens, "set_id").groupBy("leader", "block", "piece").applyInArrow(_link_piece, links)
     return within.union(across)
 
 
