@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tradepulse.functions import times
 from tradepulse.functions.jsonvalues import enable_last_duplicate_key_wins, json_type, json_value
-from tradepulse.operators import validation
+from tradepulse.operators import snapshots, validation
+from tradepulse.operators.cleansing import cleanse
 from tradepulse.operators.dedup import landing_day_batch
 from tradepulse.plans import daily_batch
 from tradepulse.sources import messages, published, tables
@@ -76,10 +77,32 @@ def test_landing_day_filter_reaches_the_scan(spark, data_dir):
     assert "GreaterThanOrEqual(landed_at" in plan and "LessThan(landed_at" in plan
 
 
-def test_contracts_that_cannot_be_enforced_are_refused():
-    for schema in ({"properties": {"n": {"type": "integer"}}}, {"properties": {"a.b": {"type": "string"}}}):
-        with pytest.raises(validation.UnsupportedContractError):
-            validation.compile_contract(json.dumps(schema))
+def test_contracts_with_integers_dotted_names_and_boolean_schemas(spark):
+    contract = {"type": "object", "properties": {
+        "n": {"type": "integer"}, "a.b": {"type": "string"}, "any": True, "none": False,
+        "o": {"type": ["object", "null"], "properties": {"k.l": {"type": ["integer", "null"]}}},
+    }}
+    lines = {
+        '{"n":1}': [], '{"n":1.0}': [], '{"n":1.5}': ["$.n"], '{"n":"1"}': ["$.n"], '{"a.b":"x"}': [], '{"a.b":1}': ["$.a.b"], '{"a":{"b":1}}': [],
+        '{"any":[1]}': [], '{"none":1}': ["$.none"], '{"o":{"k.l":2e3}}': [], '{"o":{"k.l":"z"}}': ["$.o.k.l"], '{"o":null}': [],
+    }
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "source_file string, line_no long, line string")
+    checked = validation.check_lines(spark, df, json.dumps(contract))
+    assert {r.line: [v.path for v in r.violations] for r in checked.select("line", "violations").collect()} == lines
+
+
+def test_deeply_nested_lines_are_profiled(spark):
+    deep = '{"a":' * 105 + "1" + "}" * 105
+    profile = {r.path: r.json_types for r in validation.json_field_profile(spark, spark.createDataFrame([(deep,)], "line string")).collect()}
+    assert len(profile) == 105 and profile["$" + ".a" * 105] == ["number"]
+
+
+def test_files_without_a_day_in_their_name_are_in_no_batch(spark):
+    row = (("v", "u", None), "www.a.com/find/x", "01/02/2024 03:04:05")
+    rows = [(*row, "events_20240201.jsonl"), (*row, "events_20241399.jsonl"), (*row, "other.jsonl")]
+    events = spark.createDataFrame([("e", u, "scroll", url, t, f) for u, url, t, f in rows], "event_id string, user struct<session_id:string,id:string,ip:string>, action string, url string, timestamp string, source_file string")
+    history = snapshots.replay_snapshots(cleanse(events), "20240131", "20240202")
+    assert sorted((r.ds, r.search_frequency) for r in history.collect()) == [("20240201", 1), ("20240202", 1)]
 
 
 def test_late_copies_and_false_clocks_are_counted(spark):

@@ -225,3 +225,24 @@ def snapshot_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     history.repartition("ds").write.mode("overwrite").partitionBy("ds").parquet(root)
     return spark.read.schema(SNAPSHOT_TABLE_SCHEMA).parquet(root).select("ds", *TOP_TRADE_COLUMNS)
 
+
+
+def snapshot_validity_periods(snapshot: DataFrame) -> DataFrame:
+    """Each month's leading trade with the published days it held for, instead of daily copies.
+
+    A period is a run of neighbouring published days on which a month has the same trade and
+    frequency; days that were never published don't end it. Returns month_bucket, trade,
+    search_frequency, valid_from, valid_to and published_days. The published days are numbered in
+    one task: there is one row for each day of the table's history.
+    """
+    days = snapshot.select("ds").distinct().withColumn("day_no", F.row_number().over(Window.orderBy("ds")))
+    same = Window.partitionBy(*TOP_TRADE_COLUMNS).orderBy("day_no")
+    runs = snapshot.join(days, "ds").withColumn("run", F.col("day_no") - F.row_number().over(same))
+    return runs.groupBy(*TOP_TRADE_COLUMNS, "run").agg(
+        F.min("ds").alias("valid_from"), F.max("ds").alias("valid_to"), F.count(F.lit(1)).alias("published_days")
+    ).drop("run")
+
+
+def snapshot_validity_periods_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity periods of the published snapshot table."""
+    return snapshot_validity_periods(tables.trade_snapshot(spark, tables_dir))
