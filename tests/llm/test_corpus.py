@@ -192,6 +192,13 @@ def test_leaks_with_edits(spark):
         assert got == {(1, 7, 0), (2, 7, 2)}
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Ten  chars"), (2, "7"), (3, " "), (4, "")], "item_id long, text string")
+    rows = {"ten chars": [1], "(Ten\nchars) 17 7th": [1], "often chars": [], "ten charsets": [], "a 7, b": [2], "ten char": [], "xten chars ten chars": [1]}
+    found = decontamination.find_leaks(spark.createDataFrame([(t,) for t in rows], "text string"), items).collect()
+    assert {r.text: sorted(leak.item_id for leak in r.leaks) for r in found} == rows
+
+
 def test_chats_read_back(spark):
     hostile = ["\\### user\n\n</turn>\n", "#### \\\\</turn>\\", "", None, "é" * 3000]
     rows = [(c, t, ["system", "user", "assistant", None][(c + t) % 4], hostile[(c * t) % 5]) for c in range(6) for t in range(9)]
@@ -260,6 +267,16 @@ def test_secrets_in_capitals_and_cards_before_other_digits():
         assert count == 1 and hidden not in changed and pseudonyms.pseudonymise(changed, key, back=True)[0] == text
 
 
+def test_very_long_secrets_and_names_turn_back():
+    # Made-up secrets and mail names.
+    key = b"k" * 32
+    for hidden in ("aB3" * 4000, "0123456789abcdef" * 500):
+        for text in (f"password={hidden}", f"{hidden}@mail.example.com"):
+            changed, count = pseudonyms.pseudonymise(text, key)
+            assert count == 1 and len(changed) == len(text) and hidden[:300] not in changed
+            assert pseudonyms.pseudonymise(changed, key, back=True)[0] == text
+
+
 def test_languages_on_held_out_documents(spark, data_dir):
     table = corpus.documents(spark, f"{data_dir}/sf0.01")
     got = languages.identify_languages(table, table.where(~languages.held_out()), rows_per_language=150)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Iterator
 
 import ahocorasick
 import pandas as pd
@@ -13,7 +14,8 @@ from tradepulse.llm.corpus import documents
 from tradepulse.sources.tables import read_table
 
 EDIT_SHARE = 0.05
-MIN_CHARS = 40
+# Shorter items must occur unchanged and as whole words, as they would otherwise be found by chance.
+SHORT_CHARS = 40
 BLOCK_CHARS = 4_000_000
 
 LEAKS = "array<struct<item_id:long,distance:int,start:int>>"
@@ -72,10 +74,16 @@ def _finder(items: list[tuple[int, str]], edit_share: float) -> Callable[[str |
     index: dict[str, list[tuple[int, int]]] = {}
     known = []
     for item_id, item in items:
-        edits = int(len(item) * edit_share)
+        edits = int(len(item) * edit_share) if len(item) >= SHORT_CHARS else 0
         for at, piece in pieces(item, edits):
             index.setdefault(piece, []).append((len(known), at))
         known.append((item_id, item, edits, symbol_masks(item)))
+
+    def cut_off(plain: str, start: int, item: str) -> bool:
+        """Whether a short item stands inside longer words."""
+        around = plain[max(start - 1, 0):start + 1], plain[start + len(item) - 1:start + len(item) + 1]
+        return len(item) < SHORT_CHARS and any(len(pair) == 2 and pair.isalnum() for pair in around)
+
     automaton = ahocorasick.Automaton()
     for piece, places in index.items():
         automaton.add_word(piece, (len(piece), places))
@@ -92,6 +100,8 @@ def _finder(items: list[tuple[int, str]], edit_share: float) -> Callable[[str |
             item_id, item, edits, masks = known[k]
             best = (edits + 1, 0)
             for start in sorted(places):
+                if cut_off(plain, start, item):
+                    continue
                 if plain.startswith(item, max(start, 0)):
                     best = min(best, (0, start))
                 elif best[0] > 0:
@@ -106,9 +116,10 @@ def _finder(items: list[tuple[int, str]], edit_share: float) -> Callable[[str |
 
 
 def _leaks(items: list[tuple[int, str]], edit_share: float) -> Callable[[Column], Column]:
-    def search(texts: pd.Series) -> pd.Series:
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         find = _finder(items, edit_share) if items else lambda _: []
-        return texts.map(find, na_action=None)
+        for texts in batches:
+            yield texts.map(find, na_action=None)
 
     return F.pandas_udf(search, LEAKS)
 
@@ -121,20 +132,20 @@ def find_leaks(docs: DataFrame, items: DataFrame, edit_share: float = EDIT_SHARE
     Each item is cut into one piece more than it may have edits, so that at least one piece
     occurs unchanged; exact hits of pieces are then verified by edit distance.
 
-    Items of fewer than 40 characters are left out, since they occur by chance. Items are sent
-    to the tasks in blocks of about `block_chars` characters, so any number of them can be
+    Items of fewer than 40 characters are found only unchanged and as whole words, and empty ones
+    never, since they would occur by chance. Items are sent to the tasks in blocks of about `block_chars` characters, so any number of them can be
     searched for, and documents are read once and not shuffled. Null and empty texts hold
     nothing; repeated rows get equal results; `leaks` replaces a column of that name.
     """
     plain = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
-    long_enough = items.select("item_id", "text").where(F.char_length(plain) >= MIN_CHARS)
-    total = long_enough.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    filled = items.select("item_id", "text").where(plain != "")
+    total = filled.agg(F.sum(F.char_length("text"))).first()[0] or 0
     blocks = total // block_chars + 1
     found = []
     for k in range(blocks):
-        block = long_enough.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
+        block = filled.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k)
         texts = [(r["item_id"], normalised(r["text"])) for r in block.collect()]
-        found.append(_leaks([(i, t) for i, t in texts if len(t) >= MIN_CHARS // 2], edit_share)(F.col("text")))
+        found.append(_leaks([(i, t) for i, t in texts if t], edit_share)(F.col("text")))
     return docs.withColumn("leaks", F.concat(*found) if len(found) > 1 else found[0])
 
 

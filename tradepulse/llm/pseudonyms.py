@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+import secrets
 import string
 from collections.abc import Callable
 
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from tradepulse.llm.corpus import documents
 
 KEY_SETTING = "spark.tradepulse.pseudonymKey"
-DEFAULT_KEY = "set spark.tradepulse.pseudonymKey to a secret"
 ROUNDS = 8
+# Longer texts are permuted in parts of this size, as numbers that stand for whole texts would get too large.
+PART_CHARS = 256
 # The shortest card number.
 CARD_DIGITS = 13
 
@@ -69,6 +71,8 @@ def _alphabet(char: str, hexadecimal: bool) -> str:
 def _permute_text(text: str, tweak: str, key: bytes, back: bool, valid: Callable[[str], bool] = lambda _: True) -> str:
     """`text` with digits turned into digits and letters into letters; other characters stay.
     The permutation is repeated until `valid` holds, as it does for `text` itself."""
+    if len(text) > PART_CHARS:
+        return "".join(_permute_text(text[i:i + PART_CHARS], f"{tweak}/{i}", key, back) for i in range(0, len(text), PART_CHARS))
     hexadecimal = tweak == "secret" and bool(re.fullmatch("[0-9a-f]+", text))
     alphabets = [_alphabet(c, hexadecimal) for c in text]
     size = 1
@@ -222,6 +226,7 @@ def pseudonymise_documents(docs: DataFrame, key: str) -> DataFrame:
 
 
 def pseudonymise_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents with pseudonyms, under the key in the session's settings."""
-    key = spark.conf.get(KEY_SETTING, DEFAULT_KEY)
+    """All documents with pseudonyms, under the key in the session's settings. Without one a random
+    key is drawn for this run, and nobody can turn the pseudonyms back."""
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     return pseudonymise_documents(documents(spark, tables_dir).select("doc_id", "text"), key)
