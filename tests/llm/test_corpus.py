@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -330,6 +331,14 @@ def test_article_text(spark):
     assert got == {1: "A title\nFirst & bold text, long enough to read.\nSecond part, with 1 < 2.", 2: "", 3: ""}
 
 
+def test_broken_pages_take_linear_time():
+    started = time.monotonic()
+    for piece in ("<a ", "<!", "<a '", '<a "', "<p x=<"):
+        assert len(blocks(f"<p>before</p>{piece * 50_000}")) >= 1
+    assert time.monotonic() - started < 10
+    assert [b.text for b in blocks('<p title="a > b">kept <b class=x>all</b></p><p>2 < 3')] == ["kept all", "2 < 3"]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")

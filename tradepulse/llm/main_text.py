@@ -29,11 +29,13 @@ def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pages")
 
 
+@functools.lru_cache(1_000_000)
+def _bucket(name: str) -> int:
+    return zlib.crc32(name.encode()) % BUCKETS
+
+
 def _hashes(block: Block) -> tuple[list[int], list[int]]:
-    path = [zlib.crc32(name.encode()) % BUCKETS for name in block.path[-24:]]
-    # Words say most where a block is short ("Accept all cookies"), so long ones give a few of theirs.
-    words = _WORD.findall(block.text[:200].lower())[:12]
-    return path, [zlib.crc32(b"w" + w.encode()) % BUCKETS for w in words]
+    return [_bucket(name) for name in block.path], [_bucket(f"w{word}") for word in _WORD.findall(block.text.lower())]
 
 
 def _facts(block: Block) -> list[float]:

@@ -66,7 +66,7 @@ def _article(rng: random.Random) -> list[tuple[str, str | None]]:
         out += [("<h1>", None), (_prose(rng, 3, 14), "main"), ("</h1>", None)]
     for _ in range(rng.choice([1, 1, 2, 3, 5, 8, 14])):
         inner = rng.choice(["p"] * 8 + ["h2", "li", "blockquote", "pre", "div", "td"])
-        low, high = (2, 8) if inner == "h2" else (3, 20) if inner in ("li", "td") else rng.choice([(1, 4), (3, 12), (20, 120)])
+        low, high = (2, 8) if inner == "h2" else (3, 20) if inner in ("li", "td") else rng.choice([(1, 1), (1, 4), (3, 12), (20, 120)])
         bold = rng.random() < 0.1
         out += [(f"<{inner}>" + "<b>" * bold, None), (_prose(rng, low, high), "main"), (f"</{inner}>" * (not bold), None)]
         if rng.random() < 0.07:
