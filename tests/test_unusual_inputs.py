@@ -7,7 +7,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from tradepulse.functions import times
 from tradepulse.functions.jsonvalues import enable_last_duplicate_key_wins, json_type, json_value
