@@ -33,6 +33,7 @@ EVENT_SCHEMA = T.StructType(
 WEB_EVENTS = "web_events"
 EVENT_LINES = "event_lines"
 TOPIC_MESSAGES = "topic_messages"
+LATER_TOPIC_MESSAGES = "topic_messages_later"
 TRADE_SNAPSHOT = "trade_snapshot"
 EVENT_CONTRACTS = "event_contracts"
 

@@ -39,7 +39,7 @@ def totals_sink(path: str, total: Callable[[DataFrame], DataFrame], merge: Calla
     return write
 
 
-def _last_batch(spark: SparkSession, path: str) -> int:
+def last_batch(spark: SparkSession, path: str) -> int:
     """The newest batch that is stored in full; -1 when there is none."""
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/0")
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,7 +60,9 @@ def covering_folders(path: str, last: int) -> list[str]:
     return folders
 
 
-def read_totals(spark: SparkSession, path: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The totals over all batches stored under `path`."""
-    folders = covering_folders(path, _last_batch(spark, path))
+def read_totals(
+    spark: SparkSession, path: str, schema: T.StructType | str, merge: Callable[[DataFrame], DataFrame], before: int | None = None
+) -> DataFrame:
+    """The totals over all batches stored under `path`, or over those before batch `before`."""
+    folders = covering_folders(path, last_batch(spark, path) if before is None else before - 1)
     return merge(spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema))
