@@ -172,7 +172,36 @@ def test_licenses(spark):
     got = {r.doc_id: r for r in licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [got[i].licenses for i in range(1, 7)] == [["Apache-2.0"], ["MIT"], [], [], [], []]
     assert got[1].unexplained_ids == [] and got[6].unexplained_ids == ["ApacheUse"]
-    assert all(re.search(licenses.STEMS, text) for known in licenses.SENTENCES.values() for text in known)
+    named = [f"released under {name}" for names in licenses.NAMES.values() for name in names]
+    assert all(re.search(licenses.STEMS, text) for text in [*named, *(t for known in licenses.SENTENCES.values() for t in known)])
+
+
+def test_statements_in_many_forms(spark):
+    # Made-up notices.
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution.\n\n"
+    )
+    stated = {
+        bsd + "3. Neither the name of Example\nWorks, Inc. nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission.": ["BSD-3-Clause"],
+        bsd: ["BSD-2-Clause"],
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0)": ["MIT", "Apache-2.0"],
+        "# SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0\ncode": ["GPL-2.0-only"],
+        "Licensed under the MIT License.\nSPDX-License-Identifier: MIT": ["MIT"],
+        "The library is distributed under the terms of the GNU Lesser General Public License, version 2.1 or later.": ["LGPL-2.1-or-later"],
+        "This tool is released under LGPLv3.": ["LGPL-3.0"], "Licensed under the Apache License 2.0.": ["Apache-2.0"],
+        "This code is available under the GPL v3.": ["GPL-3.0"], "Released under\nthe MIT licence": ["MIT"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "This page is licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "We asked whether it was licensed under the GPL v3 at all.": [], "Our licence is like the MIT License but longer.": [],
+        "They agreed to limit the permission.": [], "SPDX-License-Identifier:": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(stated)), "doc_id long, text string")
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(rows).collect()}
+    assert {text: got[i] for i, text in enumerate(stated)} == stated
 
 
 def test_licence_lines_without_a_full_stop_before_them(spark):
@@ -232,6 +261,26 @@ def test_mix_meets_its_targets(spark):
     assert {tuple(r) for r in mixing.mix_sources(df).collect()} == {tuple(r) for r in got}
 
 
+def test_mix_shares_words_by_weight_and_size(spark):
+    # Made up: sources of equal size, one that is too small for its share, and one very long text.
+    sizes = {"a": [10] * 100, "b": [10] * 100, "c": [10] * 100, "d": [4] * 5, None: [900] + [1, 2, 3, 4, 5] * 20}
+    rows = [(i, "w " * n, source) for i, (source, n) in enumerate((s, n) for s, every in sizes.items() for n in every)]
+    got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    weight, total = {"a": 3, "b": 1, "c": 2, "d": 3, None: 1}, {s: sum(every) for s, every in sizes.items()}
+    free, left = set(weight), 1.5 * sum(total.values())
+    want = {}
+    while over := {s for s in free if left * weight[s] / sum(weight[x] for x in free) > 2 * total[s]}:
+        want |= {s: 2 * total[s] for s in over}
+        free, left = free - over, left - sum(2 * total[s] for s in over)
+    want |= {s: left * weight[s] / sum(weight[x] for x in free) for s in free}
+    taken = Counter()
+    for r in got:
+        assert abs(r.target - want[r.source]) < 1e-6 and r.source_size == total[r.source]
+        assert r.copies in (0, 1, 2) and r.taken == r.copies * r.size
+        taken[r.source] += r.taken
+    assert all(abs(taken[s] - want[s]) <= 5 for s in want)
+
+
 def test_stages_with_null_and_repeated_doc_ids(spark):
     one, two, three = (" ".join(prose(700 + i, 60)) for i in range(3))
     rows = [(1, one, "a"), (1, one, "a"), (1, two, "a"), (None, three, "a"), (None, three, "a"), (None, one, "a"), (2, two, "a")]

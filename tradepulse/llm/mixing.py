@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradepulse.llm.corpus import documents, let, stored, word_count
+from tradepulse.llm.corpus import documents, stored, word_count
 
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MAX_COPIES = 2
 SALTS = 32
 STEPS = 60
+TILT_LIMIT = 1e6
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most: int = MAX_COPIES) -> DataFrame:
@@ -43,47 +44,68 @@ def _rate(tilt: Column, size: Column, mean: Column, most: int) -> Column:
     return most / (1.0 + (most - 1) * F.exp(power))
 
 
-def _solve_tilt(most: int, steps: int) -> Column:
-    """The tilt at which a source's expected words meet its target: Newton's method on the
-    convex dual, kept inside a shrinking bracket. Each step sums over the source's sizes."""
+def _newton_step(cells: DataFrame, sources: DataFrame, most: int) -> DataFrame:
+    """`sources` with each tilt that doesn't meet its target yet moved by one step of Newton's method
+    on the convex dual, kept inside a shrinking bracket.
 
-    def sums(tilt: Column) -> Column:
-        def add(total: Column, cell: Column) -> Column:
-            rate = _rate(tilt, cell["size"], F.col("mean"), most)
-            words = cell["size"] * cell["n"]
-            slope = words * rate * (1 - rate / most) * cell["size"] / F.col("mean")
-            return F.struct((total["words"] + words * rate).alias("words"), (total["slope"] + slope).alias("slope"))
-
-        return F.aggregate("cells", F.struct(F.lit(0.0).alias("words"), F.lit(0.0).alias("slope")), add)
-
-    def move(state: Column, _: Column) -> Column:
-        def next_state(at: Column) -> Column:
-            excess = at["words"] - F.col("target")
-            low = F.when(excess > 0, state["low"]).otherwise(state["tilt"])
-            high = F.when(excess > 0, state["tilt"]).otherwise(state["high"])
-            newton = state["tilt"] - excess / F.greatest(at["slope"], F.lit(1e-9))
-            tilt = F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
-            return F.struct(tilt.alias("tilt"), low.alias("low"), high.alias("high"))
-
-        return let(sums(state["tilt"]), next_state)
+    The sums over documents are decimal, so they don't depend on the order in which tasks finish.
+    """
+    rate = _rate(F.col("tilt"), F.col("size"), F.col("mean"), most)
+    words = F.col("size") * F.col("n") * rate
+    slope = words * (1 - rate / most) * F.col("size") / F.col("mean")
+    sums = (
+        cells.where("size > 0").alias("c").join(sources.where("NOT met").alias("s"), F.expr("c.source <=> s.source"))
+        .groupBy("s.source").agg(F.sum(words.cast("decimal(28,6)")).alias("words"), F.sum(slope.cast("decimal(28,6)")).alias("slope"))
+    )
+    excess = F.col("words").cast("double") - F.col("target")
+    low = F.when(excess > 0, F.col("low")).otherwise(F.col("tilt"))
+    high = F.when(excess > 0, F.col("tilt")).otherwise(F.col("high"))
+    newton = F.col("tilt") - excess / F.greatest(F.col("slope").cast("double"), F.lit(1e-9))
+    near = F.abs(excess) <= F.greatest(F.lit(0.5), F.col("target") * 1e-9)
+    moved = F.when((newton > low) & (newton < high), newton).otherwise((low + high) / 2)
+    stays = F.col("met") | near
+    return sources.alias("s").join(sums.alias("w"), F.expr("s.source <=> w.source"), "left").select(
+        "s.source", "source_size", "target", "mean", F.when(stays, F.col("tilt")).otherwise(moved).alias("tilt"),
+        F.when(stays, F.col("low")).otherwise(low).alias("low"), F.when(stays, F.col("high")).otherwise(high).alias("high"), stays.alias("met"),
+    )
 
-    start = F.struct(F.lit(0.0).alias("tilt"), F.lit(-1e6).alias("low"), F.lit(1e6).alias("high"))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(steps)), start, move, lambda s: s["tilt"])
 
+def _solve_tilts(cells: DataFrame, sources: DataFrame, most: int, steps: int) -> DataFrame:
+    """`sources` (source, source_size, target, mean) with the tilt at which the expected words meet the
+    target. All sources take a step together; of each step, only whether any is left is read back."""
+    full = F.col("target") >= F.col("source_size") * float(most)
+    tilts = sources.select(
+        "*", F.when(full, TILT_LIMIT).otherwise(0.0).alias("tilt"), F.lit(-TILT_LIMIT).alias("low"), F.lit(TILT_LIMIT).alias("high"), full.alias("met")
+    )
+    for _ in range(steps):
+        tilts = stored(_newton_step(cells, tilts, most), "mixing")
+        if tilts.where("NOT met").isEmpty():
+            break
+    return tilts
 
-def _whole_copies(tilt: Column, most: int) -> Column:
-    """Copies for all documents of each size together, whole numbers, longest documents first.
-    Words that rounding owes or has given too many are carried to the next shorter size, so a
-    source misses its target by about half of its shortest documents."""
 
-    def add(state: Column, cell: Column) -> Column:
-        due = state["carry"] + _rate(tilt, cell["size"], F.col("mean"), most) * cell["size"] * cell["n"]
-        copies = F.least(F.greatest(F.round(due / cell["size"]), F.lit(0.0)), cell["n"] * float(most)).cast("long")
-        row = F.struct(cell["size"].cast("long").alias("size"), copies.alias("copies"), cell["n"].cast("long").alias("n"))
-        return F.struct((due - copies * cell["size"]).alias("carry"), F.concat(state["out"], F.array(row)).alias("out"))
+def _whole_copies(cells: DataFrame, tilts: DataFrame, most: int) -> DataFrame:
+    """Whole copies for all documents of each source and size together: source, size, n, copies.
 
-    none = F.array().cast("array<struct<size:bigint,copies:bigint,n:bigint>>")
-    return F.aggregate("cells", F.struct(F.lit(0.0).alias("carry"), none.alias("out")), add, lambda s: s["out"])
+    Expected copies are added up from the longest size on, and each size gets what the rounded sum
+    grows by. That leaves a source at most half of its longest document off its target; its shortest
+    documents make up for it, to about half of the size at which they suffice.
+    """
+    longest = Window.partitionBy("source").orderBy(F.desc("size"))
+    shortest = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    due = F.sum(F.col("n") * _rate(F.col("tilt"), F.col("size"), F.col("mean"), most)).over(longest)
+    rated = cells.where("size > 0").alias("c").join(tilts.alias("t"), F.expr("c.source <=> t.source")).select(
+        "c.source", "size", "n", "target", "tilt", "mean"
+    )
+    rounded = rated.withColumn("upto", F.round(due).cast("long")).withColumn(
+        "copies", F.col("upto") - F.lag("upto", 1, 0).over(longest)
+    )
+    missing = F.col("target") - F.sum(F.col("copies") * F.col("size")).over(Window.partitionBy("source"))
+    room = F.when(F.col("missing") > 0, F.col("n") * most - F.col("copies")).otherwise(F.col("copies")) * F.col("size")
+    spare = rounded.withColumn("missing", missing).withColumn("room", room)
+    left = F.abs("missing") - F.coalesce(F.sum("room").over(shortest), F.lit(0))
+    change = F.round(F.greatest(F.least(left, F.col("room")), F.lit(0)) / F.col("size")).cast("long") * F.signum("missing").cast("long")
+    return spare.select("source", "size", "n", (F.col("copies") + change).alias("copies"))
 
 
 def mix_sources(
@@ -94,8 +116,8 @@ def mix_sources(
 
     Of all rates that meet a source's target, the mix takes those closest to one copy each in
     relative entropy: rates exponential in a document's size, held under `most`. As a rate
-    depends on source and size only, Newton's method runs on each source's count of documents
-    by size, which has one entry for each distinct size however many documents there are.
+    depends on source and size only, Newton's method runs on the count of documents by source
+    and size. Each step is one grouped sum over these counts, for all sources at once.
     Rates become whole copies; documents of one source and size share them as evenly as
     possible, in the order of a hash of doc_id, so a rerun takes the same ones.
 
@@ -110,23 +132,15 @@ def mix_sources(
     )
     sized = stored(spread, "mixing")
     shares = sized.groupBy("source", "size", "salt").agg(F.count(F.lit(1)).alias("members"))
-    cells = shares.groupBy("source", "size").agg(F.sum("members").alias("n"))
-    entry = F.struct(F.col("size").cast("double").alias("size"), F.col("n").cast("double").alias("n"))
-    sources = cells.groupBy("source").agg(
-        F.sum(F.col("size") * F.col("n")).alias("source_size"),
-        F.sum("n").alias("documents"),
-        F.sort_array(F.collect_list(F.when(F.col("size") > 0, entry)), asc=False).alias("cells"),
-    )
+    cells = stored(shares.groupBy("source", "size").agg(F.sum("members").alias("n")), "mixing")
+    sources = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("documents"))
     targets = source_targets(sources.select("source", "source_size"), weights, share, most)
-    same = sources["source"].eqNullSafe(targets["source"])
-    solved = (
-        sources.join(targets, same)
-        .select(sources["*"], targets["target"])
-        .withColumn("mean", F.greatest(F.col("source_size") / F.col("documents"), F.lit(1.0)))
-        .withColumn("plan", let(_solve_tilt(most, steps), lambda tilt: _whole_copies(tilt, most)))
+    mean = F.greatest(F.col("s.source_size") / F.col("documents"), F.lit(1.0))
+    wanted = sources.alias("s").join(targets.alias("t"), F.expr("s.source <=> t.source")).select(
+        "s.source", "s.source_size", "target", mean.alias("mean")
     )
-    plan = stored(solved.select("source", "source_size", "target", "plan"), "mixing")
-    copies = plan.select("source", F.explode("plan").alias("cell")).select("source", "cell.*")
+    tilts = _solve_tilts(cells, stored(wanted, "mixing"), most, steps)
+    copies = stored(_whole_copies(cells, tilts, most), "mixing")
 
     upto = Window.partitionBy("source", "size").orderBy("salt").rowsBetween(Window.unboundedPreceding, 0)
     split = shares.withColumn("upto", F.sum("members").over(upto)).alias("s").join(
@@ -141,7 +155,7 @@ def mix_sources(
     return (
         chosen.select("d.doc_id", "d.source", "d.size", number.alias("copies"), *(F.col(f"d.{c}") for c in keep))
         .alias("x")
-        .join(plan.alias("t"), F.expr("x.source <=> t.source"))
+        .join(tilts.alias("t"), F.expr("x.source <=> t.source"))
         .select(
             "x.doc_id", "x.source", "x.size", "t.source_size", "t.target", (F.col("size") * F.col("copies")).alias("taken"), "copies",
             *(F.col(f"x.{c}") for c in keep),
