@@ -305,6 +305,27 @@ def test_pseudonyms_turn_back():
     assert pseudonyms.pseudonymise("order 4111111111111112 of 31/31/2024", key)[1] == 0
 
 
+def test_phone_numbers_and_dates_in_many_forms():
+    # Made-up numbers. All forms of one value get one pseudonym, and turn back whatever the key.
+    same = [
+        ["+44 20 7946 0958", "+442079460958", "+44 (207) 946-0958", "+44-20-7946-0958"], ["+49 1512 3456789", "+4915123456789"],
+        ["5551234567", "555-123-4567", "(555) 123 4567"], ["+1 143 555 9258", "+11435559258"], ["+358 40 1234567", "+358401234567"],
+    ]
+    for turn in range(40):
+        key = bytes([turn]) * 32
+        for forms in same:
+            changed = [pseudonyms.pseudonymise(f"call {text}, or", key) for text in forms]
+            assert all(count == 1 for _, count in changed) and len({re.sub(r"\D", "", new) for new, _ in changed}) == 1
+            assert [pseudonyms.pseudonymise(new, key, back=True)[0] for new, _ in changed] == [f"call {text}, or" for text in forms]
+        dates = [pseudonyms.pseudonymise(text, key)[0] for text in ("1/2/1990", "01/02/1990", "1990-02-01", "1.2.1990", "3/25/2001", "11/12/1999")]
+        padded = ["/".join(part.zfill(2) for part in re.split("[/.]", dates[i])) for i in (0, 3)]
+        assert padded == [dates[1]] * 2 and dates[2].split("-")[::-1] == dates[1].split("/")
+        back = [pseudonyms.pseudonymise(new, key, back=True)[0] for new in dates]
+        assert back == ["1/2/1990", "01/02/1990", "1990-02-01", "1.2.1990", "3/25/2001", "11/12/1999"]
+    for text in ("a 1700000000 b", "+12 34", "0.5551234567", "1/2/3", "id-5551234567", "13/13/1990"):
+        assert pseudonyms.pseudonymise(text, b"k" * 32) == (text, 0)
+
+
 def test_secrets_in_capitals_and_cards_before_other_digits():
     # Made-up secrets and well-known test card numbers.
     key = b"k" * 32

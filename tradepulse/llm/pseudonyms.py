@@ -27,12 +27,16 @@ _PATTERNS = {
     "cloud_key": r"\bAKIA(?P<cloud_key_value>[A-Z0-9]{16})\b",
     "email": r"(?<![\w.+-])(?P<email_value>[A-Za-z0-9][\w.+-]*)@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}\b",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "day": r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?![\d/-])",
+    "day": r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4}|[1-9]\d?[/.][1-9]\d?[/.]\d{4})(?![\d/-])",
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d.]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    "card": r"(?<![\d.+-])\d(?:[ -]?\d){12,18}(?![\d-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)",
+    "abroad": r"(?<![\w+])\+[1-9](?:[ .()-]{0,2}\d){8,14}(?!\d)",
+    "plain_phone": r"(?<![\w.+-])[2-9]\d{9}(?![\w-]|\.\d)",
 }
+# Calling codes of countries have one, two or three digits; these have one or two.
+_COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 _ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in _PATTERNS.items()), re.ASCII)
 # Every pattern needs a digit, an @ sign, or an assignment.
 _MAYBE = re.compile(r"[0-9@=:]")
@@ -137,19 +141,27 @@ def _iban(text: str, key: bytes, back: bool) -> str | None:
 
 
 def _day(text: str, key: bytes, back: bool) -> str | None:
-    form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
+    """Days that can be written with a single digit, as in 1/2/1990, stay among themselves, so that both
+    ways to write them give one pseudonym and are read alike again."""
+    def short(day: datetime.date) -> bool:
+        return min(day.day, day.month) < 10
+
+    first, second = re.findall(r"\D", text)
+    form = "%Y-%m-%d" if text[4] == "-" else f"%d{first}%m{second}%Y"
     for layout in (form, form.replace("%d", "%x").replace("%m", "%d").replace("%x", "%m")):
         try:
-            day = datetime.datetime.strptime(text, layout).date().toordinal()
+            old = datetime.datetime.strptime(text, layout).date()
         except ValueError:
             continue
+        day = old.toordinal()
         if _DAYS[0] <= day < _DAYS[1]:
             # A month-first day keeps a number over 12 in second place, so it is read alike again.
             while True:
                 day = _DAYS[0] + permute(day - _DAYS[0], _DAYS[1] - _DAYS[0], "day", key, back)
                 new = datetime.date.fromordinal(day)
-                if layout == form or new.day > 12:
-                    return new.strftime(layout)
+                if short(new) == short(old) and (layout == form or new.day > 12):
+                    written = new.strftime(layout)
+                    return re.sub(r"\b0", "", written) if re.search(r"\b\d\b", text) else written
     return None
 
 
@@ -165,18 +177,24 @@ def _valid_ssn(digits: str) -> bool:
     return digits[:3] not in ("000", "666") and digits[0] != "9" and digits[3:5] != "00" and digits[5:] != "0000"
 
 
-def _grouped(tweak: str, length: int, valid: Callable[[str], bool]) -> Callable[[str, bytes, bool], str | None]:
-    def change(text: str, key: bytes, back: bool) -> str | None:
-        digits = re.sub(r"\D", "", text)
-        lead, body = digits[:-length], digits[-length:]
-        return _refill(text, lead + _permute_text(body, tweak, key, back, valid)) if valid(body) else None
+def _ssn(text: str, key: bytes, back: bool) -> str | None:
+    digits = text.replace("-", "")
+    return _refill(text, _permute_text(digits, "ssn", key, back, _valid_ssn)) if _valid_ssn(digits) else None
+
 
-    return change
+def _phone(text: str, key: bytes, back: bool) -> str:
+    """The country's calling code stays. So does whether the number begins with 0 or 1, as ten digits
+    without separators are only read as a phone number when they don't."""
+    digits = re.sub(r"\D", "", text)
+    ten = re.fullmatch(_PATTERNS["phone"], text, re.ASCII)
+    lead = len(digits) - 10 if ten else len(_COUNTRY.match(digits)[0]) if text[0] == "+" else 0
+    body = digits[lead:]
+    return _refill(text, digits[:lead] + _permute_text(body, "phone", key, back, lambda x: (x[0] in "01") == (body[0] in "01")))
 
 
 _CHANGES = {
     "iban": _iban, "day": _day, "ip": _ip, "card": _card,
-    "ssn": _grouped("ssn", 9, _valid_ssn), "phone": _grouped("phone", 10, lambda _: True),
+    "ssn": _ssn, "phone": _phone, "abroad": _phone, "plain_phone": _phone,
 }
 
 
@@ -209,7 +227,8 @@ def pseudonymise_documents(docs: DataFrame, key: str) -> DataFrame:
     another valid one, a date another date. Equal values get equal pseudonyms in all documents,
     whatever separators they are written with, so records stay linked; who has the key can turn
     them back. Only a card number with more digits right after it may get another pseudonym than
-    it has elsewhere. Numbers that fail their check are left alone.
+    it has elsewhere. Numbers that fail their check are left alone. Ten digits in a row that begin with
+    2 to 9 count as a phone number, whatever they mean.
 
     Null text stays null with 0 replaced. Rows are independent. A column `replaced` of the
     input is overwritten, and n_chars is not touched, since no length changes but that of IP
