@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +109,19 @@ def test_empty_tables_and_nothing_learnt(spark):
     row = backoff.backoff_scores(docs, F.col("learn")).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0, 0)
     assert not backoff.backoff_scores(docs.where("false"), F.col("learn")).collect()
+
+
+def test_rows_between_tasks_are_small():
+    """Spark keeps whole rows in memory, so an n-gram and its count must take less than the 16 bytes of two plain numbers."""
+    rng = np.random.default_rng(1)
+    keys = rng.integers(-2**63, 2**63, 200_000)[rng.zipf(1.3, 500_000) % 200_000]
+    asked = backoff._asked(7, keys, [np.ones(len(keys), bool)], 10)
+    assert asked.num_rows == 10
+    assert asked.nbytes < 8 * len(np.unique(keys))
+
+
+@pytest.mark.parametrize("values", [[], [5], [0, 1, 2**63 - 1, -2**63, -1]])
+def test_packed_numbers_come_back(values):
+    for kind in (np.int64, np.float64):
+        numbers = np.array(values, kind)
+        assert np.array_equal(backoff._unpacked(backoff._packed(numbers), kind), numbers)

@@ -3,7 +3,8 @@
 Documents are read in blocks of up to some million words. Tables of n-grams and of contexts are
 partitioned by hash. A block sends each of its distinct n-grams once, with what it adds to the
 count, to the partition that holds it, and gets the total back; so no n-gram is too frequent for
-one partition, and the tables may grow with the corpus.
+one partition, and the tables may grow with the corpus. Arrays travel as packed bytes: Spark sorts
+and buffers whole rows, so their size decides how much memory a task takes.
 """
 
 from __future__ import annotations
@@ -27,12 +28,8 @@ TRUSTED = 6  # counts from here on are not discounted
 _END, _START = np.uint64(1), np.uint64(2)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-_ASKED = "part long, block long, keys array<long>, shares array<double>"
-_ANSWER = "block long, part long, totals array<double>, profile array<double>"
-
-
-def _lists(columns: dict[str, list[np.ndarray]]) -> dict[str, pa.Array]:
-    return {name: pa.array(values, pa.list_(pa.from_numpy_dtype(values[0].dtype))) for name, values in columns.items()}
+_ASKED = "part long, block long, keys binary, shares array<binary>"
+_ANSWER = "block long, part long, totals array<binary>, profile array<double>"
 
 
 def _runs(values: np.ndarray) -> list[tuple[int, int]]:
@@ -42,12 +39,14 @@ def _runs(values: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers below 2**32, their lowest bytes first, then the next ones: small numbers compress well."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """The size in bytes, then the lowest byte of each number, the next ones and so on, compressed."""
+    data = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+def _unpacked(data: bytes, kind: type[np.number]) -> np.ndarray:
+    values = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(values, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,8 +62,8 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rank[order] = np.arange(len(order))
             lengths = np.array([len(text) for text in texts], np.int32)
             columns = {c: pa.ListArray.from_arrays([0, len(part)], part.column(c)) for c in ("doc_id", "learnt")}
-            columns |= _lists({"lengths": [lengths], "words": [words[order].view(np.int64)]})
-            columns["tokens"] = pa.array([_packed(rank[tokens])])
+            columns |= {"n_tokens": pa.array([len(tokens)]), "lengths": pa.array([_packed(lengths)])}
+            columns |= {"words": pa.array([_packed(words[order])]), "tokens": pa.array([_packed(rank.astype(np.uint32)[tokens])])}
             yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -72,9 +71,9 @@ class _Block:
     """The n-grams of one block of documents."""
 
     def __init__(self, row: pa.Table):
-        self.lengths, words = (row.column(c).combine_chunks().values.to_numpy() for c in ("lengths", "words"))
+        self.lengths = _unpacked(row.column("lengths")[0].as_py(), np.int32)
         self.starts = np.cumsum(self.lengths) - self.lengths
-        self.words = words.view(np.uint64)[_unpacked(row.column("tokens")[0].as_py())]
+        self.words = _unpacked(row.column("words")[0].as_py(), np.uint64)[_unpacked(row.column("tokens")[0].as_py(), np.uint32)]
         self.learnt = np.repeat(row.column("learnt").combine_chunks().values.to_numpy(zero_copy_only=False), self.lengths)
 
     def keys(self, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -87,18 +86,21 @@ class _Block:
 
 
 def _asked(block: int, keys: np.ndarray, shares: list[np.ndarray], parts: int) -> pa.Table:
-    """What a block sends to each partition: its distinct keys in order, with their summed shares."""
+    """What a block sends to each partition: steps between its distinct keys in order, and their summed shares."""
     distinct, place = np.unique(keys, return_inverse=True)
-    sums = np.stack([np.bincount(place, share, len(distinct)) for share in shares], axis=1)
+    sums = [np.bincount(place, share, len(distinct)) for share in shares]
     part = ((distinct >> 32) + 2**31) * parts >> 32
     spans = _runs(part)
-    columns = {"part": pa.array(part[[a for a, _ in spans]]), "block": pa.array([block] * len(spans), pa.int64())}
-    return pa.table(columns | _lists({"keys": [distinct[a:b] for a, b in spans], "shares": [sums[a:b].ravel() for a, b in spans]}))
+    return pa.table({
+        "part": pa.array(part[[a for a, _ in spans]]), "block": pa.array([block] * len(spans), pa.int64()),
+        "keys": pa.array([_packed(np.diff(distinct[a:b], prepend=0)) for a, b in spans], pa.binary()),
+        "shares": pa.array([[_packed(s[a:b]) for s in sums] for a, b in spans], pa.list_(pa.binary())),
+    })
 
 
 def _counted(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Counts of n-grams; and how many there are, how many occur 1, 2, ... times, and all occurrences."""
-    often = np.bincount(np.minimum(sums[:, 0], TRUSTED + 1).astype(int), minlength=TRUSTED + 2)
+    often = np.bincount(np.minimum(sums[0], TRUSTED + 1).astype(int), minlength=TRUSTED + 2)
     return sums, np.array([often[1:].sum(), *often[1:TRUSTED + 1], sums.sum()], float)
 
 
@@ -107,9 +109,9 @@ def _weighed(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     A context whose counts are all trusted counts one occurrence more, to leave room for new words.
     """
-    total, kept, below = sums.T
+    total, kept, below = sums
     total = total + (kept == total)
-    return np.stack([total, np.where(sums[:, 0] > 0, (1 - kept / total) / (1 - below), 1.0)], axis=1), np.zeros(0)
+    return np.stack([total, np.where(sums[0] > 0, (1 - kept / total) / (1 - below), 1.0)]), np.zeros(0)
 
 
 def _answers(asked: DataFrame, judge: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
@@ -117,14 +119,17 @@ def _answers(asked: DataFrame, judge: Callable[[np.ndarray], tuple[np.ndarray, n
 
     def answer(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("block")
-        keys = rows.column("keys").combine_chunks()
-        distinct, place = np.unique(keys.values.to_numpy(), return_inverse=True)
-        shares = rows.column("shares").combine_chunks().values.to_numpy().reshape(len(place), -1)
-        totals, profile = judge(np.stack([np.bincount(place, share, len(distinct)) for share in shares.T], axis=1))
-        cuts = keys.offsets.to_numpy()
-        found = _lists({"totals": [totals[place[a:b]].ravel() for a, b in zip(cuts[:-1], cuts[1:])],
-                        "profile": [profile] + [profile[:0]] * (len(rows) - 1)})
-        return pa.table({"block": rows.column("block"), "part": rows.column("part")} | found)
+        keys = [np.cumsum(_unpacked(steps.as_py(), np.int64)) for steps in rows.column("keys")]
+        cuts = np.cumsum([0, *map(len, keys)])
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        shares = zip(*rows.column("shares").to_pylist())
+        sums = [np.bincount(place, np.concatenate([_unpacked(s, np.float64) for s in share]), len(distinct)) for share in shares]
+        totals, profile = judge(np.stack(sums))
+        return pa.table({
+            "block": rows.column("block"), "part": rows.column("part"),
+            "totals": pa.array([[_packed(t[place[a:b]]) for t in totals] for a, b in zip(cuts[:-1], cuts[1:])], pa.list_(pa.binary())),
+            "profile": pa.array([profile] + [profile[:0]] * (len(rows) - 1), pa.list_(pa.float64())),
+        })
 
     return stored(asked.groupBy("part").applyInArrow(answer, _ANSWER), "backoff")
 
@@ -145,7 +150,7 @@ def good_turing(often: np.ndarray) -> np.ndarray:
 
 class _Model:
     """Discounts of each order and totals of single words. All else is in the answers a block got:
-    arrays by order, of the counts of its n-grams and of (total, weight) of its contexts."""
+    arrays by order, of the counts of its n-grams, and of totals and weights of its contexts."""
 
     def __init__(self, profiles: list[np.ndarray]):
         self.discounts = [good_turing(profile[1:-1]) for profile in profiles]
@@ -157,7 +162,7 @@ class _Model:
 
     def count(self, block: _Block, answers: dict[str, np.ndarray], order: int) -> tuple[np.ndarray, np.ndarray]:
         """How often the n-gram at each word was learnt, and its discount."""
-        count = answers[f"grams {order}"][np.unique(block.keys(order)[0], return_inverse=True)[1]]
+        count = answers[f"grams {order}"][0][np.unique(block.keys(order)[0], return_inverse=True)[1]]
         return count, self.discounts[order - 1][np.minimum(count, TRUSTED).astype(int)]
 
     def probability(self, block: _Block, answers: dict[str, np.ndarray], order: int) -> np.ndarray:
@@ -168,7 +173,7 @@ class _Model:
         total, weight = self.total, 1.0
         if order > 1:
             place = np.unique(block.keys(order)[1], return_inverse=True)[1]
-            total, weight = answers[f"contexts {order}"].reshape(-1, 2)[place].T
+            total, weight = answers[f"contexts {order}"][:, place]
         shorter = self.probability(block, answers, order - 1)
         return np.where(count > 0, discount * count / np.maximum(total, 1), weight * shorter)
 
@@ -183,8 +188,8 @@ def _with_answers(blocks: DataFrame, answers: list[DataFrame], use: Callable[[pa
         rows = rows.sort_by([("step", "ascending"), ("part", "ascending")])
         parts: dict[str, list[np.ndarray]] = {}
         for step, totals in zip(rows.column("step").to_pylist(), rows.column("totals")):
-            parts.setdefault(step, []).append(totals.values.to_numpy())
-        return use(block, {step: np.concatenate(arrays) for step, arrays in parts.items()})
+            parts.setdefault(step, []).append(np.stack([_unpacked(t, np.float64) for t in totals.as_py()]))
+        return use(block, {step: np.concatenate(arrays, axis=1) for step, arrays in parts.items()})
 
     return blocks.groupBy("block").cogroup(steps.select("step", "block", "part", "totals").groupBy("block")).applyInArrow(together, schema)
 
@@ -206,9 +211,9 @@ def backoff_scores(docs: DataFrame, learnt: Column, order: int = ORDER) -> DataF
     """
     rows = docs.select("doc_id", F.coalesce(learnt, F.lit(False)).alias("learnt"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id array<{id_type}>, learnt array<boolean>, lengths array<int>, words array<long>, tokens binary"
+    schema = f"doc_id array<{id_type}>, learnt array<boolean>, n_tokens long, lengths binary, words binary, tokens binary"
     blocks = stored(rows.mapInArrow(_read_blocks, schema).withColumn("block", F.monotonically_increasing_id()), "backoff")
-    tokens = blocks.agg(F.sum(F.octet_length("tokens") / 4)).first()[0] or 0
+    tokens = blocks.agg(F.sum("n_tokens")).first()[0] or 0
     parts = int(tokens // PARTITION_TOKENS) + 1
 
     answers, profiles = [], []
