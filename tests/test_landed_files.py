@@ -5,9 +5,12 @@ All events are made up for the tests.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import hashlib
+import io
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tradepulse.operators.activity import hourly_activity
 from tradepulse.operators.cleansing import cleanse
+from tradepulse.plans import landing_replay
 from tradepulse.plans.erasure import erase_accounts
 from tradepulse.plans.event_files import run_event_files
 from tradepulse.plans.incremental import LANDED_SCHEMA
@@ -90,3 +94,37 @@ def test_replay_in_steps_equals_one_pass_and_resumes(spark, landed, tmp_path):
     stored = files_of(folder)
     assert sorted(map(str, replay_landing_days(spark, landed, folder, step_days=25).collect())) == expected
     assert stored == files_of(folder)
+
+
+def test_replay_steps_read_only_the_dates_they_touch(spark, landed, tmp_path, monkeypatch):
+    plans = []
+
+    def explained(rows):
+        with contextlib.redirect_stdout(io.StringIO()) as out:
+            rows.explain("formatted")
+        plans.append(out.getvalue())
+        return cleanse(rows)
+
+    monkeypatch.setattr(landing_replay, "cleanse", explained)
+    folder = str(tmp_path / "steps")
+    expected = sorted(map(str, replay_landing_days(spark, landed, folder, step_days=8).collect()))
+    folders = [line for plan in plans for line in plan.splitlines() if line.startswith("PartitionFilters") and "event_date" in line]
+    dates = [set(re.findall(r"\d{4}-\d\d-\d\d", line)) for line in folders]
+    touched = [set() for _ in range(5)]
+    for row in landed.collect():
+        if row.timestamp:
+            day = dt.datetime.strptime(row.timestamp[:10], "%d/%m/%Y").date().isoformat()
+            touched[(row.landed_at.date() - dt.date(2024, 1, 1)).days // 8].add(day)
+    assert dates == touched
+    assert sorted(map(str, replay_landing_days(spark, landed, folder, step_days=25).collect())) == expected
+    assert replay_landing_days(spark, landed.limit(0), str(tmp_path / "none")).isEmpty()
+
+
+def test_differing_groups_name_the_side_that_has_them(spark, landed):
+    once = hourly_activity(cleanse(landed)).withColumn("rewritten_on", F.current_date())
+    more = landed.where("event_id = '0'")
+    hour = hourly_activity(cleanse(more)).first()["time_bucket"]
+    found = [(r.time_bucket, r.found_in) for r in differing_groups(once, landed.union(more)).collect()]
+    assert sorted(found, key=str) == sorted([(hour, "replay"), (hour, "one pass")], key=str)
+    twice = differing_groups(once.union(once).union(once), landed)
+    assert twice.where("found_in = 'replay'").count() == twice.count() == 2 * once.count()

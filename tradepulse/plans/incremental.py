landing_day_replay: read only the event dates that a step touches

Symptom: The replay read 17 times the rows of its input, and each step read the history from its first day on.
Evidence: Over 1.75 million events 29.7 million rows were read. The history was split by landing day, and nearly every landing day has some events without a readable time, so recounting their hour opened every folder. Each step also looked for its hours three times, and the newest versions were found by reading all versions twice.
Fix: The replay's history is split by event date. The hours of every landing day are listed once in a small table that all steps use. The newest versions come from one aggregate, and so does the comparison with the one-pass table.
Effect: at 1 GB of input CPU 1980 -> 1725 s, shuffle 6.27 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.18 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7658 -> 6262 s, shuffle 36.30 -> 19.18 GB, spill 0.00 -> 0.00 GB, read 21.83 -> 19.27 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 403 -> 344 MB; with hot keys, at 1 GB of input CPU 1940 -> 1717 s, shuffle 6.27 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.18 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -27,7 +27,7 @@ from tradepulse.sources import tables
 from tradepulse.sources.tables import EVENT_SCHEMA
 from tradepulse.workspace import is_complete, run_folder
 
-HISTORY_PARTITIONS = ["landing_date"]
+HISTORY_DATES = ["landing_date", "event_date"]
 LANDED_SCHEMA = T.StructType(
     EVENT_SCHEMA.fields
     + [T.StructField("landed_at", T.TimestampType()), T.StructField("source_file", T.StringType())]
@@ -37,10 +37,15 @@ HISTORY_SCHEMA = T.StructType(
 )
 
 
-def store_landed_rows(rows: DataFrame, history_root: str) -> None:
+def store_landed_rows(rows: DataFrame, history_root: str, split_by: str = "landing_date") -> None:
     """Write landed rows into the history, overwriting exactly the landing-date partitions
     they fall in, sorted by event date; a large landing day is spread over many tasks. Rows
-    without a readable time keep a null event date."""
+    without a readable time keep a null event date.
+
+    With `split_by` event_date the two dates change places. That suits a history which is stored
+    once and then read by event date.
+    """
+    order = sorted(HISTORY_DATES, key=lambda date: date != split_by)
     staged = rows.select(*LANDED_SCHEMA.fieldNames()).withColumns(
         {
             "event_date": F.date_format(times.event_date(F.col("timestamp")), "yyyy-MM-dd"),
@@ -48,11 +53,11 @@ def store_landed_rows(rows: DataFrame, history_root: str) -> None:
         }
     )
     (
-        staged.repartitionByRange("landing_date", "event_date", F.xxhash64("event_id", "timestamp"))
-        .sortWithinPartitions("landing_date", "event_date")
+        staged.repartitionByRange(*order, F.xxhash64("event_id", "timestamp"))
+        .sortWithinPartitions(*order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*HISTORY_PARTITIONS)
+        .partitionBy(split_by)
         .parquet(history_root)
     )
 
