@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tradepulse.operators.activity import hourly_activity
 from tradepulse.operators.cleansing import cleanse
-from tradepulse.plans import landing_replay
+from tradepulse.plans import erasure, landing_replay
 from tradepulse.plans.erasure import erase_accounts
 from tradepulse.plans.event_files import run_event_files
 from tradepulse.plans.incremental import LANDED_SCHEMA
@@ -59,6 +59,12 @@ def landed(spark):
     return spark.createDataFrame([*rows, rows[3], (None, ("v", "7", None), None, None, None, start, "only seven")], LANDED_SCHEMA)
 
 
+def plan(rows) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as out:
+        rows.explain("formatted")
+    return out.getvalue()
+
+
 def files_of(folder: str) -> dict[str, str]:
     return {str(p): hashlib.sha256(p.read_bytes()).hexdigest() for p in Path(folder).rglob("*.parquet")}
 
@@ -83,6 +89,20 @@ def test_erasure_touches_only_files_with_erased_rows(spark, landed, tmp_path):
     assert sum(r.rows_erased for r in again) == 0 and files_of(root) == after
 
 
+def test_erasure_judges_rows_in_one_scan(spark, landed, tmp_path, monkeypatch):
+    root, plans, judge = str(tmp_path / "landed"), [], erasure.rows_to_erase
+
+    def explained(*args):
+        judged = judge(*args)
+        plans.append(plan(judged))
+        return judged
+
+    monkeypatch.setattr(erasure, "rows_to_erase", explained)
+    landed.write.partitionBy("source_file").parquet(root)
+    erase_accounts(spark, root, str(tmp_path / "published"), ["7"], relocate=True)
+    assert sum(line.startswith("ReadSchema") and "user:struct" in line for line in plans[0].splitlines()) == 1
+
+
 def test_replay_in_steps_equals_one_pass_and_resumes(spark, landed, tmp_path):
     expected = sorted(map(str, replay_landing_days(spark, landed, str(tmp_path / "by day"), step_days=8).collect()))
     folder = str(tmp_path / "steps")
@@ -100,15 +120,13 @@ def test_replay_steps_read_only_the_dates_they_touch(spark, landed, tmp_path, mo
     plans = []
 
     def explained(rows):
-        with contextlib.redirect_stdout(io.StringIO()) as out:
-            rows.explain("formatted")
-        plans.append(out.getvalue())
+        plans.append(plan(rows))
         return cleanse(rows)
 
     monkeypatch.setattr(landing_replay, "cleanse", explained)
     folder = str(tmp_path / "steps")
     expected = sorted(map(str, replay_landing_days(spark, landed, folder, step_days=8).collect()))
-    folders = [line for plan in plans for line in plan.splitlines() if line.startswith("PartitionFilters") and "event_date" in line]
+    folders = [line for text in plans for line in text.splitlines() if line.startswith("PartitionFilters") and "event_date" in line]
     dates = [set(re.findall(r"\d{4}-\d\d-\d\d", line)) for line in folders]
     touched = [set() for _ in range(5)]
     for row in landed.collect():

@@ -6,7 +6,7 @@ written again; the files of all others stay as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradepulse.functions.accounts import named_account
@@ -17,15 +17,22 @@ from tradepulse.sources.published import overwrite_partition
 from tradepulse.workspace import run_folder
 
 
-def rows_to_erase(events: DataFrame, accounts: list[str]) -> DataFrame:
-    """`events` with `erased`: whether a row names one of `accounts`, or names no account in a
-    visit that names one or more of these and no other."""
-    account, visit = named_account("user.id"), F.col("user.session_id")
-    listed = F.coalesce(account.isin(accounts), F.lit(False))
-    visits = events.where(visit.isNotNull() & account.isNotNull()).groupBy(visit.alias("visit")).agg(F.bool_and(listed).alias("gone"))
-    gone = visits.where("gone")
-    joined = events.join(gone, (visit == gone["visit"]) & account.isNull(), "left")
-    return joined.withColumn("erased", listed | F.coalesce("gone", F.lit(False))).drop("visit", "gone")
+def _listed(accounts: list[str]) -> Column:
+    return F.coalesce(named_account("user.id").isin(accounts), F.lit(False))
+
+
+def visits_to_erase(events: DataFrame, accounts: list[str]) -> DataFrame:
+    """Visits that name one or more of `accounts` and no other."""
+    visit = F.col("user.session_id")
+    named = events.where(visit.isNotNull() & named_account("user.id").isNotNull())
+    return named.groupBy(visit.alias("visit")).agg(F.bool_and(_listed(accounts)).alias("gone")).where("gone")
+
+
+def rows_to_erase(events: DataFrame, accounts: list[str], visits: DataFrame) -> DataFrame:
+    """`events` with `erased`: whether a row names one of `accounts`, or names no account in one
+    of `visits`, which come from `visits_to_erase`."""
+    joined = events.join(visits, (F.col("user.session_id") == visits["visit"]) & named_account("user.id").isNull(), "left")
+    return joined.withColumn("erased", _listed(accounts) | F.coalesce("gone", F.lit(False))).drop("visit", "gone")
 
 
 def erase_accounts(spark: SparkSession, landed_root: str, published_root: str, accounts: list[str], relocate: bool = False) -> DataFrame:
@@ -38,7 +45,9 @@ def erase_accounts(spark: SparkSession, landed_root: str, published_root: str, a
     """
     folder = run_folder(spark, "erase_accounts")
     events = spark.read.parquet(landed_root)
-    judged = rows_to_erase(events, accounts)
+    # Stored, the visits are found once, and their size tells whether they can be broadcast.
+    visits_to_erase(events, accounts).write.parquet(f"{folder}/visits")
+    judged = rows_to_erase(events, accounts, spark.read.parquet(f"{folder}/visits"))
     judged.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows_before"), F.count_if("erased").alias("rows_erased")
     ).write.parquet(f"{folder}/report")
