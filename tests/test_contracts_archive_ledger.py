@@ -166,6 +166,21 @@ def test_archive_replaces_files_and_survives_a_stop(spark, tmp_path, monkeypatch
     assert archived(spark, str(tmp_path / "none")) == []
 
 
+def test_archive_reads_new_events_once_a_step(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(file):
+        reads.add(1)
+        return file
+
+    rows = [(str(i), f"0{1 + i % 4}/01/2024 10:00:00", f"f{i % 3}") for i in range(12)] + [(None, None, "f0"), (None, None, "f0")]
+    events = landed(spark, rows).withColumn("source_file", F.udf(counted, "string").asNondeterministic()("source_file"))
+    event_archive.archive_new_files(spark, events, str(tmp_path / "archive"), files_per_step=1)
+    assert reads.value == len(rows) * (1 + 3)  # once for the files and their dates, then once for each file
+    contents = collections.Counter((file, time and dt.date(2024, 1, int(time[:2]))) for _, time, file in rows)
+    assert {(r[0], r[2]): r[1] for r in event_archive.read_contents(spark, str(tmp_path / "archive")).collect()} == contents
+
+
 def ledger_of(rows):
     """One pass over messages: (partition, offset) -> content, the first one given counts."""
     known, accounts = {}, collections.defaultdict(list)

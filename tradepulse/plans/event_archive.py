event_archive: read new and staged events fewer times in each step

Symptom: Archiving read 13 times the rows of its input.
Evidence: Over 1.75 million events 22.9 million rows were read. Each step read its new events once more just to learn their dates. It then read the staged table four times: to find ranges for the partitions, to write them, to count events, and to look for emptied dates.
Fix: One pass over the events lists the new landing files together with their dates, for all steps. Dates are dealt out by rebalancing, which splits large ones by their measured size and needs no pass of its own. One aggregate gives both the counts and the emptied dates.
Effect: at 1 GB of input CPU 1087 -> 839 s, shuffle 2.68 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 4.28 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 151 -> 185 MB; at 6 GB of input CPU 3745 -> 2495 s, shuffle 16.38 -> 15.16 GB, spill 0.00 -> 0.00 GB, read 36.11 -> 26.34 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 1196 -> 1017 s, shuffle 2.68 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 5.83 -> 4.28 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 151 -> 185 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tradepulse.functions import times
 from tradepulse.sources import tables
 from tradepulse.sources.published import overwrite_partition
-from tradepulse.workspace import is_complete, run_folder
+from tradepulse.workspace import checkpointed, is_complete, run_folder
 
 FILES_PER_STEP = 32
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -27,10 +27,10 @@ CONTENTS_SCHEMA = T.StructType(
 )
 
 
-def _replace_dates(rows: DataFrame, path: str, *spread: Column) -> None:
-    """Write `rows` over exactly the dates they hold. A large date is spread over many tasks."""
+def _replace_dates(rows: DataFrame, path: str) -> None:
+    """Write `rows` over exactly the dates they hold. Rebalancing spreads a large date over many tasks."""
     (
-        rows.repartitionByRange("event_date", *spread)
+        rows.hint("rebalance", F.col("event_date"))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
     )
 
@@ -59,9 +59,10 @@ def _put_in_place(spark: SparkSession, root: str, events: T.StructType) -> None:
     """Replace the dates of the staged table in the archive. Doing it again changes nothing."""
     staged = spark.read.schema(_staged_schema(events)).parquet(f"{root}/staged")
     rows = staged.where("event IS NOT NULL").select("event.*", "event_date")
-    _replace_dates(rows, f"{root}/events", F.xxhash64("event_id", "timestamp", "landed_at"))
-    _replace_dates(rows.groupBy("source_file", "event_date").agg(F.count(F.lit(1)).alias("events")), f"{root}/contents")
-    emptied = staged.groupBy("event_date").agg(F.bool_and(F.col("event").isNull()).alias("empty")).where("empty")
+    _replace_dates(rows, f"{root}/events")
+    counts = checkpointed(staged.groupBy("event.source_file", "event_date").agg(F.count("event").alias("events")))
+    _replace_dates(counts.where("events > 0"), f"{root}/contents")
+    emptied = counts.groupBy("event_date").agg(F.sum("events").alias("events")).where("events = 0")
     for row in emptied.collect():
         for table, none in (("events", rows.limit(0)), ("contents", spark.createDataFrame([], CONTENTS_SCHEMA))):
             overwrite_partition(none, f"{root}/{table}", "event_date", str(row["event_date"] or NO_DATE))
@@ -82,14 +83,23 @@ def _prepare(spark: SparkSession, root: str, events: T.StructType) -> None:
         _put_in_place(spark, root, events)
 
 
-def archive_files(spark: SparkSession, events: DataFrame, root: str, files: list[str], files_per_step: int = FILES_PER_STEP) -> None:
+def _dates_of_files(events: DataFrame) -> DataFrame:
+    """The event dates that each landing file has rows for: source_file, event_date."""
+    return events.select("source_file", times.event_date("timestamp").alias("event_date")).distinct()
+
+
+def archive_files(
+    spark: SparkSession, events: DataFrame, root: str, files: list[str], files_per_step: int = FILES_PER_STEP, file_dates: DataFrame | None = None
+) -> None:
     """Archive the rows that `events` has for the landing files `files`. They replace what these files
-    brought before, so archiving a file again changes nothing unless its rows changed."""
+    brought before, so archiving a file again changes nothing unless its rows changed. `file_dates`
+    has the event dates of each file, if they are known already."""
     _prepare(spark, root, events.schema)
+    file_dates = _dates_of_files(events) if file_dates is None else file_dates
     for start in range(0, len(files), files_per_step):
         step = F.col("source_file").isin(files[start:start + files_per_step])
         new = events.where(step).withColumn("event_date", times.event_date("timestamp"))
-        touched = new.select("event_date").union(read_contents(spark, root).where(step).select("event_date")).distinct()
+        touched = file_dates.where(step).select("event_date").union(read_contents(spark, root).where(step).select("event_date")).distinct()
         dates = [row["event_date"] for row in touched.collect()]
         kept = read_archive(spark, root, events.schema).where(_on_dates(dates) & ~step)
         whole = kept.unionByName(new).select("event_date", F.struct(*events.columns).alias("event"))
@@ -104,8 +114,10 @@ def archive_new_files(spark: SparkSession, events: DataFrame, root: str, files_p
     again after a stop, it goes on with the first file that is missing."""
     _prepare(spark, root, events.schema)
     known = read_contents(spark, root).select("source_file").distinct()
-    missing = events.select("source_file").distinct().join(known, "source_file", "left_anti").orderBy("source_file")
-    archive_files(spark, events, root, [row["source_file"] for row in missing.collect()], files_per_step)
+    # One pass over the events tells the missing files and the dates that each step touches.
+    file_dates = checkpointed(_dates_of_files(events))
+    missing = file_dates.select("source_file").distinct().join(known, "source_file", "left_anti").orderBy("source_file")
+    archive_files(spark, events, root, [row["source_file"] for row in missing.collect()], files_per_step, file_dates)
 
 
 def event_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
